@@ -1,0 +1,13 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(materialised: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast of ``materialised`` only when its row count, taken
+    from the already materialised (checkpointed) rows, is at most
+    ``max_rows``; otherwise leave the join to a shuffle."""
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
