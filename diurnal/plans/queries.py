@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analysis
+from ..operators import analysis, audits
 from ..operators.lines import (
     classify_lines,
     extract_observations as extract_lines,
@@ -316,3 +316,18 @@ def monthly_profile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly profile rows over the archive lines, without writing."""
     return profile_from_totals(_monthly_totals(spark, folder))
 
+
+
+def file_header_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive file: its first line and whether skipping it loses a reading."""
+    return audits.file_header_audit(_lines(spark, folder))
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings found on more than one accepted line."""
+    return audits.duplicate_line_report(_lines(spark, folder))
+
+
+def duplicate_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files delivered again with identical content, and their originals."""
+    return audits.duplicate_file_report(_lines(spark, folder))
