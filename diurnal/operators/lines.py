@@ -17,6 +17,8 @@ that select a class cannot be pushed below the split and repeat it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -169,23 +171,28 @@ def filter_malformed(
     return accepted_only(classified, on_error, where).select(*lines.columns)
 
 
-def rejected_lines(lines: DataFrame, header: Column | None = None, value: str = "value") -> DataFrame:
+def rejected_lines(
+    lines: DataFrame, header: Column | None = None, value: str = "value", keep: Sequence[str] = ()
+) -> DataFrame:
     """Every line that does not become a reading, with status and reason.
 
     Columns: file_name, line_no, status ('header', 'dropped' or
-    'unreadable'), value (unchanged) and reason.
+    'unreadable'), value (unchanged) and reason, then the input columns
+    named in ``keep``.
     """
     if header is None:
         header = F.col("line_no") == 1
     classified = classify_lines(lines, value=value, header=header)
     return classified.filter(F.col("status") != LineStatus.ACCEPTED).select(
-        "file_name", "line_no", "status", F.col(value).alias("value"), "reason"
+        "file_name", "line_no", "status", F.col(value).alias("value"), "reason", *keep
     )
 
 
-def unreadable_lines(lines: DataFrame, header: Column | None = None, value: str = "value") -> DataFrame:
+def unreadable_lines(
+    lines: DataFrame, header: Column | None = None, value: str = "value", keep: Sequence[str] = ()
+) -> DataFrame:
     """The quarantine: unreadable lines with file name, line number and reason."""
-    return rejected_lines(lines, header, value).filter(F.col("status") == LineStatus.UNREADABLE)
+    return rejected_lines(lines, header, value, keep).filter(F.col("status") == LineStatus.UNREADABLE)
 
 
 def fail_on_unreadable(lines: DataFrame, header: Column | None = None, value: str = "value") -> DataFrame:

@@ -11,6 +11,8 @@ name and line number, or fail the run in strict mode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +56,17 @@ def archive_observations(
     lines: DataFrame,
     on_error: str = "drop",
     header: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Accepted archive lines as profile input: station, year, month, hour,
-    section and the three measures with missing markers masked to null."""
+    section and the three measures with missing markers masked to null,
+    after the input columns named in ``keep``."""
     if header is None:
         header = F.col("line_no") == 1
     classified = classify_lines(lines, header=header)
     where = archive_place() if "line_no" in lines.columns else F.col("file_name")
     accepted = accepted_only(classified, on_error, where)
-    obs = accepted.select(*KEY, "hour", *MEASURES)
+    obs = accepted.select(*keep, *KEY, "hour", *MEASURES)
     return mask_missing(assign_day_section(obs))
 
 
