@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..spec import LineStatus
 from .joins import broadcast_if_small
-from .lines import TOKENS, classify_lines
+from ..functions.text import tokenize
+from .lines import classify_lines
 
 # Most candidate keys broadcast to the exact phase; beyond it a shuffle join.
 MAX_BROADCAST_KEYS = 5_000_000
@@ -41,7 +42,7 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     accepted = classify_lines(lines, header=F.col("line_no") == 1).filter(
         F.col("status") == LineStatus.ACCEPTED
     )
-    text = F.concat_ws(" ", F.col(TOKENS))
+    text = F.concat_ws(" ", tokenize(F.col("value")))
     keyed = accepted.select(
         "file_name", "station", "stamp", text.alias("line_text"),
         F.xxhash64(text).alias("_h1"), F.hash(text).alias("_h2"),

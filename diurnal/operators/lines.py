@@ -39,12 +39,20 @@ TOKENS = "tokens"
 ON_ERROR_MODES = ("fail", "drop")
 
 
-def with_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the token array of each line as column ``tokens``."""
-    tokens = F.struct(tokenize(F.col(value)).alias(TOKENS))
+def with_tokens(lines: DataFrame, value: str = "value", limit: int = -1) -> DataFrame:
+    """Add the token array of each line as column ``tokens`` (see
+    ``tokenize`` for ``limit``), computed once per line."""
+    tokens = F.struct(tokenize(F.col(value), limit).alias(TOKENS))
     return lines.select("*", F.inline(F.array(tokens)))
 
 
+def _barrier(df: DataFrame, column: str) -> DataFrame:
+    """Pass ``column`` through a generator so that filters on it run on the
+    computed value instead of being pushed down and evaluated again."""
+    rest = [c for c in df.columns if c != column]
+    return df.select(*rest, F.inline(F.array(F.struct(F.col(column).alias(column)))))
+
+
 def classify_lines(
     lines: DataFrame,
     value: str = "value",
@@ -52,13 +60,13 @@ def classify_lines(
 ) -> DataFrame:
     """Parse and classify archive lines.
 
-    Adds ``tokens``, ``station``, ``stamp``, ``year``, ``month``, ``hour``,
-    the three measures (DOUBLE, markers kept), ``status`` and ``reason``.
-    ``header`` marks the lines to class as file headers (e.g.
-    ``col("line_no") == 1``); leave it out for text whose headers were
-    already removed on read.
+    Adds ``tokens`` (the leading tokens; the last one holds the rest of the
+    line), ``station``, ``stamp``, ``year``, ``month``, ``hour``, the three
+    measures (DOUBLE, markers kept), ``status`` and ``reason``. ``header``
+    marks the lines to class as file headers (e.g. ``col("line_no") == 1``);
+    leave it out for text whose headers were already removed on read.
     """
-    df = with_tokens(lines, value)
+    df = with_tokens(lines, value, limit=MIN_TOKENS + 1)
     t = F.col(TOKENS)
     n = F.coalesce(F.size(t), F.lit(0))
     stamp = token(t, STAMP_TOKEN)
@@ -93,7 +101,7 @@ def classify_lines(
         .when(parsed["dew_point"].isNull(), F.lit("dew point is not a finite number"))
         .when(parsed["wind_speed"].isNull(), F.lit("wind speed is not a finite number"))
     )
-    return df.select(
+    parsed = df.select(
         "*",
         token(t, STATION_TOKEN).alias("station"),
         stamp.alias("stamp"),
@@ -106,6 +114,7 @@ def classify_lines(
         status.alias("status"),
         reason.alias("reason"),
     )
+    return _barrier(parsed, "status").select(*parsed.columns)
 
 
 def _check_mode(on_error: str) -> None:

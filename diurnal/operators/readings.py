@@ -31,8 +31,9 @@ def stamp_status(stamp: Column) -> Column:
 
 
 def usable_stamp(stamp: Column) -> Column:
-    """True when the stamp gives a year, month and 32-bit hour."""
-    return has_hour_piece(stamp) & hour_of(stamp).isNotNull()
+    """True when the stamp gives a year, month and 32-bit hour. The
+    explicit null test reaches the parquet scan as a pushed filter."""
+    return stamp.isNotNull() & has_hour_piece(stamp) & hour_of(stamp).isNotNull()
 
 
 def derive_time_parts(readings: DataFrame, stamp: str = "stamp", keep: Sequence[str] | None = None) -> DataFrame:

@@ -11,18 +11,36 @@ READINGS = "readings"
 SECTION_LINES = "section_lines"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when the source has fewer splits than cores.
+
+    A large table arrives in many splits (row groups, file blocks) and is
+    returned as it is. A table stored as one or a few row groups would
+    otherwise be parsed by one task; it is spread round-robin over the
+    cluster's default parallelism first, a shuffle that only happens when
+    the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive lines: file_name, line_no, value, file_modified."""
-    return read_table(spark, folder, READING_LINES)
+    """Archive lines: file_name, line_no, value, file_modified. Parsing a
+    line is the costliest step of every job, so a table in too few splits
+    is spread over all cores first."""
+    return spread(read_table(spark, folder, READING_LINES))
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Reading feed: obs_id, station, stamp, 3 measures, received_at."""
+    """Reading feed: obs_id, station, stamp, 3 measures, received_at.
+    Read as stored, so filters and column pruning reach the scan."""
     return read_table(spark, folder, READINGS)
 
 

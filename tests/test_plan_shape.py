@@ -11,11 +11,18 @@ def physical(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def keyed_exchanges(plan):
+    """Shuffles on keys (round-robin spreading of a small input excluded)."""
+    return [line for line in plan.split("\n") if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+
+
 def test_profile_is_one_shuffle_and_no_python(spark, data_dir):
-    plan = physical(queries.monthly_profile_rows(spark, os.path.join(data_dir, "sf0.01")))
+    df = queries.monthly_profile_rows(spark, os.path.join(data_dir, "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange") <= 1 or "AQEShuffleRead" in plan
-    assert "ReadSchema: struct<file_name:string,line_no:bigint,value:string>" in plan
+    assert len(keyed_exchanges(df._jdf.queryExecution().optimizedPlan().toString())) == 0
+    assert len(keyed_exchanges(plan)) == 1
+    assert "ReadSchema: struct<line_no:bigint,value:string>" in plan
 
 
 def test_feed_profile_prunes_columns_and_pushes_filters(spark, data_dir):
@@ -27,4 +34,4 @@ def test_feed_profile_prunes_columns_and_pushes_filters(spark, data_dir):
 
 def test_tokens_are_split_once_per_line(spark, data_dir):
     plan = physical(queries.extract_observations(spark, os.path.join(data_dir, "sf0.01")))
-    assert plan.count("split(regexp_replace(") == 1
+    assert plan.count("split(trim(") == 1
