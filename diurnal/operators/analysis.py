@@ -175,3 +175,22 @@ def late_readings_by_month(readings: DataFrame) -> DataFrame:
         F.count(F.when(late, F.lit(1))).alias("late"),
         F.max("received_at").alias("last_received"),
     )
+
+
+def section_coverage(obs: DataFrame) -> DataFrame:
+    """How well each station-month section is sampled: readings, distinct
+    hours and days reported, and valid values per measure.
+
+    ``obs`` holds station, year, month, section, hour, ``day`` and the
+    masked measures. The raw rows are reduced per hour and day first (with
+    partial aggregation); the distinct counts then run on that small table.
+    """
+    per_slot = obs.groupBy(*KEY, "section", "day", "hour").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(m).alias(f"_{m}") for m in MEASURES]
+    )
+    return per_slot.groupBy(*KEY, "section").agg(
+        F.sum("_n").alias("readings"),
+        F.countDistinct("hour").alias("hours"),
+        F.countDistinct("day").alias("days"),
+        *[F.sum(f"_{m}").alias(f"{m}_valid") for m in MEASURES],
+    )

@@ -67,9 +67,12 @@ def _count(s: int, m: str) -> str:
     return f"s{s}_{m}_count"
 
 
-def profile_totals(obs: DataFrame, keys: Sequence[str] = KEY, section: str = "section") -> DataFrame:
+def profile_totals(
+    obs: DataFrame, keys: Sequence[str] = KEY, section: str = "section", extra: Sequence = ()
+) -> DataFrame:
     """Wide totals per key: for each section, the number of readings
-    ``sN_n`` and, per measure, the exact sum and valid count."""
+    ``sN_n`` and, per measure, the exact sum and valid count (then the
+    aggregate columns in ``extra``)."""
     sec = F.col(section)
     aggs = []
     for s in SECTIONS:
@@ -78,7 +81,7 @@ def profile_totals(obs: DataFrame, keys: Sequence[str] = KEY, section: str = "se
         for m in MEASURES:
             aggs.append(F.sum(F.when(in_s, exact(F.col(m)))).alias(_sum(s, m)))
             aggs.append(F.count(F.when(in_s, F.col(m))).alias(_count(s, m)))
-    return obs.groupBy(*keys).agg(*aggs)
+    return obs.groupBy(*keys).agg(*aggs, *extra)
 
 
 def profile_from_totals(

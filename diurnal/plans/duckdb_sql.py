@@ -342,7 +342,18 @@ PROFILE_VECTOR = f"""WITH {SECTION_ROWS_CTE}, prof AS ({_pivot_select(True)})
 SELECT station, year, month, [{', '.join(f's{s}_{MEASURE_CODES[m]}' for s in SECTIONS for m in MEASURES)}] AS vector
 FROM prof"""
 
+SECTION_COVERAGE = f"""WITH {LINES_CTE},
+obs AS (SELECT *, substr(stamp, 7, 2) AS day, {SECTION_CASE} AS section,
+               nullif(temperature, 9999.9) AS t_valid, nullif(dew_point, 9999.9) AS d_valid,
+               nullif(wind_speed, 999.9) AS w_valid
+        FROM accepted)
+SELECT station, year, month, section, count(*) AS readings, count(DISTINCT hour) AS hours,
+       count(DISTINCT day) AS days, count(t_valid) AS temperature_valid, count(d_valid) AS dew_point_valid,
+       count(w_valid) AS wind_speed_valid
+FROM obs GROUP BY station, year, month, section"""
+
 ALL = {
+    "section_coverage": SECTION_COVERAGE,
     "scan_text": SCAN_TEXT,
     "scan_text_skip_header": SCAN_TEXT_SKIP_HEADER,
     "scan_compressed_text": SCAN_TEXT,

@@ -21,7 +21,6 @@ from ..operators.profile import (
     fill_absent_sections,
     profile_from_totals,
     profile_totals,
-    rounded_section_means,
     sections_from_totals,
 )
 from ..operators.readings import assign_day_section, mask_missing
@@ -32,7 +31,7 @@ from ..sources.stage_text import (
     write_profile_report,
     write_section_means,
 )
-from ..spec import KEY, MEASURES, PROFILE_COLUMNS, SECTIONS
+from ..spec import KEY, MEASURES, PROFILE_COLUMNS, SECTIONS, LineStatus
 
 STAGE_ONE_SUFFIX = "_3v"
 QUARANTINE_SUFFIX = "_quarantine"
@@ -75,6 +74,69 @@ def write_quarantine(lines: DataFrame, path: str, header: Column | None = None)
     unreadable_lines(lines, header).write.mode("errorifexists").parquet(path)
 
 
+QUARANTINE_COLUMNS = ("_q_file", "_q_line", "_q_value", "_q_reason")
+
+
+def totals_with_quarantine(
+    lines: DataFrame, header: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One pass over the archive for both the profile and the quarantine.
+
+    Accepted lines are grouped by station-month into wide totals; each
+    unreadable line becomes its own group keyed by file and line number, so
+    the same scan and the same shuffle carry the (few) unreadable lines.
+    Columns in ``keep`` (e.g. a batch name) lead every grouping key. Split
+    the result with :func:`split_totals`.
+    """
+    if header is None:
+        header = F.col("line_no") == 1
+    classified = classify_lines(lines, header=header)
+    bad = F.col("status") == LineStatus.UNREADABLE
+    good = F.col("status") == LineStatus.ACCEPTED
+    kept = classified.filter(good | bad).select(
+        *keep,
+        *[F.when(good, F.col(k)).alias(k) for k in KEY],
+        F.when(good, F.col("hour")).alias("hour"),
+        *[F.when(good, F.col(m)).alias(m) for m in MEASURES],
+        F.when(bad, F.col("file_name")).alias("_q_file"),
+        F.when(bad, F.col("line_no")).alias("_q_line"),
+        F.when(bad, F.col("value")).alias("_q_value"),
+        F.when(bad, F.col("reason")).alias("_q_reason"),
+    )
+    obs = mask_missing(assign_day_section(kept))
+    extra = [F.any_value("_q_value").alias("_q_value"), F.any_value("_q_reason").alias("_q_reason")]
+    return profile_totals(obs, [*keep, *KEY, "_q_file", "_q_line"], extra=extra)
+
+
+def split_totals(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(wide totals per station-month, quarantine rows) of
+    :func:`totals_with_quarantine`."""
+    totals = combined.filter(F.col("_q_file").isNull() & F.col("_q_line").isNull()).drop(*QUARANTINE_COLUMNS)
+    leading = combined.columns[: combined.columns.index(KEY[0])]
+    quarantine = combined.filter(F.col("_q_file").isNotNull() | F.col("_q_line").isNotNull()).select(
+        *leading,
+        F.col("_q_file").alias("file_name"),
+        F.col("_q_line").alias("line_no"),
+        F.lit(LineStatus.UNREADABLE).alias("status"),
+        F.col("_q_value").alias("value"),
+        F.col("_q_reason").alias("reason"),
+    )
+    return totals, quarantine
+
+
+def _profile_totals_and_quarantine(
+    spark: SparkSession, lines: DataFrame, on_error: str, quarantine: str
+) -> DataFrame:
+    """Checkpointed wide totals; the quarantine is written from the same
+    pass, or, in strict mode, the first unreadable line fails the run."""
+    if on_error == "fail":
+        return profile_totals(archive_observations(lines, on_error)).checkpoint(eager=True)
+    combined = totals_with_quarantine(lines).checkpoint(eager=True)
+    totals, bad = split_totals(combined)
+    bad.write.mode("errorifexists").parquet(quarantine)
+    return totals
+
+
 def section_means_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -85,17 +147,16 @@ def section_means_job(
     """Stage one: archive lines to rounded section means per station, month
     and section, written as stage-one text at ``output``.
 
-    Returns the means (checkpointed, so returning them does not rescan the
-    archive). Unreadable lines go to ``quarantine`` (default
+    Returns the means (from checkpointed totals, so returning them does not
+    rescan the archive). Unreadable lines go to ``quarantine`` (default
     ``<output>_quarantine``) or, with ``on_error="fail"``, stop the job.
     """
     quarantine = quarantine or output + QUARANTINE_SUFFIX
     _require_absent(spark, output, quarantine if on_error == "drop" else None)
     work_dir(spark)
-    means = rounded_section_means(archive_observations(lines, on_error)).checkpoint(eager=True)
+    totals = _profile_totals_and_quarantine(spark, lines, on_error, quarantine)
+    means = sections_from_totals(totals)
     write_section_means(means, output)
-    if on_error == "drop":
-        write_quarantine(lines, quarantine)
     return means
 
 
@@ -108,17 +169,19 @@ def monthly_profile_job(
 ) -> DataFrame:
     """The whole job: archive lines to one 12-value profile per station and
     month. Writes stage-one text to ``<output>_3v`` and the report to
-    ``<output>``; either existing is an error. Returns the profile rows."""
+    ``<output>``; either existing is an error. Returns the profile rows.
+
+    The archive is read once: totals and quarantine come from one pass and
+    one shuffle, and both text outputs are written from the checkpointed
+    totals."""
     stage_one = output + STAGE_ONE_SUFFIX
     quarantine = quarantine or output + QUARANTINE_SUFFIX
     _require_absent(spark, output, stage_one, quarantine if on_error == "drop" else None)
     work_dir(spark)
-    totals = profile_totals(archive_observations(lines, on_error)).checkpoint(eager=True)
+    totals = _profile_totals_and_quarantine(spark, lines, on_error, quarantine)
     write_section_means(sections_from_totals(totals), stage_one)
     profile = profile_from_totals(totals)
     write_profile_report(profile, output)
-    if on_error == "drop":
-        write_quarantine(lines, quarantine)
     return profile
 
 

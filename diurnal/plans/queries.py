@@ -331,3 +331,12 @@ def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files delivered again with identical content, and their originals."""
     return audits.duplicate_file_report(_lines(spark, folder))
+
+
+def section_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling of each station-month section: readings, hours, days, valid values."""
+    day = F.substring(F.col("stamp"), 7, 2)
+    accepted = _accepted(spark, folder).select(
+        "station", "year", "month", "hour", day.alias("day"), "temperature", "dew_point", "wind_speed"
+    )
+    return analysis.section_coverage(mask(with_section(accepted)))
