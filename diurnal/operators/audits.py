@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import tokenize
 from ..spec import LineStatus
 from .joins import broadcast_if_small
-from ..functions.text import tokenize
 from .lines import classify_lines
 
 # Most candidate keys broadcast to the exact phase; beyond it a shuffle join.
@@ -23,16 +23,25 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 def file_header_audit(lines: DataFrame) -> DataFrame:
     """Per file: its first line, whether that line would be a reading,
-    the number of lines and the landing time. Lines are aggregated first,
-    so only one line per file is parsed."""
+    the number of lines and the landing time. Counts come from a hash
+    aggregation over two narrow columns; only first lines are parsed."""
     per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("value"))).alias("first_line"),
         F.count(F.lit(1)).alias("line_count"),
         F.max("file_modified").alias("landed"),
     )
-    classified = classify_lines(per_file, value="first_line")
-    reading = F.coalesce(F.col("status") == LineStatus.ACCEPTED, F.lit(False)) & F.col("first_line").isNotNull()
-    return classified.select("file_name", "first_line", reading.alias("first_is_reading"), "line_count", "landed")
+    first = lines.filter(F.col("line_no") == 1).select("file_name", F.col("value").alias("first_line"))
+    # Rows sharing a file name and line number are copies: distinct keeps one.
+    classified = classify_lines(first.distinct(), value="first_line")
+    reading = F.coalesce(F.col("status") == LineStatus.ACCEPTED, F.lit(False))
+    heads = classified.select("file_name", "first_line", reading.alias("first_is_reading"))
+    joined = per_file.join(heads, "file_name", "left")
+    return joined.select(
+        "file_name",
+        "first_line",
+        F.coalesce(F.col("first_is_reading"), F.lit(False)).alias("first_is_reading"),
+        "line_count",
+        "landed",
+    )
 
 
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
@@ -52,17 +61,12 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
     candidates = broadcast_if_small(candidates, MAX_BROADCAST_KEYS)
     dup = keyed.join(candidates, ["_h1", "_h2"], "left_semi")
-    per_file = dup.groupBy("line_text", "file_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.any_value("station").alias("station"), F.any_value("stamp").alias("stamp")
-    )
+    # Station and stamp are tokens of the text, so they can join the key
+    # and every aggregate stays a fixed-width hash aggregation.
+    per_file = dup.groupBy("line_text", "station", "stamp", "file_name").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_file.groupBy("line_text")
-        .agg(
-            F.any_value("station").alias("station"),
-            F.any_value("stamp").alias("stamp"),
-            F.sum("_n").alias("copies"),
-            F.count(F.lit(1)).alias("files"),
-        )
+        per_file.groupBy("line_text", "station", "stamp")
+        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("files"))
         .filter(F.col("copies") >= 2)
     )
 

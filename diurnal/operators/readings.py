@@ -80,11 +80,10 @@ def validate_readings(readings: DataFrame) -> DataFrame:
 
 
 def distinct_readings(readings: DataFrame, key: str = "obs_id") -> DataFrame:
-    """One row per message id. Copies of an id are identical, so the
-    aggregation keeps any; map-side partial aggregation collapses copies
-    before the shuffle, so a hot id costs one row per task."""
-    others = [c for c in readings.columns if c != key]
-    return readings.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*readings.columns)
+    """One row per message id. Copies of an id are identical rows, so this
+    is a distinct over all columns: a hash aggregation whose map side
+    already collapses copies, with no string aggregate buffers."""
+    return readings.distinct()
 
 
 def latest_versions(

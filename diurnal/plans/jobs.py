@@ -104,8 +104,10 @@ def totals_with_quarantine(
         F.when(bad, F.col("reason")).alias("_q_reason"),
     )
     obs = mask_missing(assign_day_section(kept))
-    extra = [F.any_value("_q_value").alias("_q_value"), F.any_value("_q_reason").alias("_q_reason")]
-    return profile_totals(obs, [*keep, *KEY, "_q_file", "_q_line"], extra=extra)
+    # The quarantined text rides in the grouping key (it is unique per file
+    # and line), so every aggregate buffer stays fixed-width and the plan
+    # stays a hash aggregation.
+    return profile_totals(obs, [*keep, *KEY, *QUARANTINE_COLUMNS])
 
 
 def split_totals(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
