@@ -16,14 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.lines import accepted_only, archive_place, classify_lines, unreadable_lines
+from ..operators.lines import accepted_only, archive_place, classify_lines, rejected_lines, unreadable_lines
 from ..operators.profile import (
     fill_absent_sections,
     profile_from_totals,
     profile_totals,
     sections_from_totals,
 )
-from ..operators.readings import assign_day_section, mask_missing
+from ..operators.readings import assign_day_section, mask_missing, validate_readings
 from ..session import work_dir
 from ..sources.stage_text import (
     parse_section_means,
@@ -222,6 +222,33 @@ def profile_report_job(spark: SparkSession, stage_one_lines: DataFrame, output:
     return profile
 
 
+def validate_archive(
+    spark: SparkSession, lines: DataFrame, quarantine: str | None = None, strict: bool = False
+) -> tuple[DataFrame, dict[str, int]]:
+    """Every archive line that does not become a reading, with its class
+    and reason, plus a count per class. Unreadable lines are written to
+    ``quarantine`` when given; in strict mode any unreadable line fails the
+    run after the report is written."""
+    work_dir(spark)
+    rejected = rejected_lines(lines).checkpoint(eager=True)
+    counts = {r["status"]: r["count"] for r in rejected.groupBy("status").count().collect()}
+    if quarantine:
+        rejected.filter(F.col("status") == LineStatus.UNREADABLE).write.mode("errorifexists").parquet(quarantine)
+    if strict and counts.get(LineStatus.UNREADABLE, 0):
+        raise ValueError(f"{counts[LineStatus.UNREADABLE]} unreadable archive lines (see {quarantine or 'the report'})")
+    return rejected, counts
+
+
+def validate_feed(spark: SparkSession, readings: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Feed rows whose stamp cannot place them, with the reason, written to
+    ``quarantine`` when given."""
+    rejected = validate_readings(readings)
+    if quarantine:
+        rejected.write.mode("errorifexists").parquet(quarantine)
+        return readings.sparkSession.read.parquet(quarantine)
+    return rejected
+
+
 def run_monthly_profile_job(
     spark: SparkSession, input_path: str, output_path: str, on_error: str = "drop"
 ) -> DataFrame:

@@ -18,7 +18,6 @@ from ..operators.lines import (
     classify_lines,
     extract_observations as extract_lines,
     filter_malformed as filter_lines,
-    rejected_lines,
 )
 from ..operators.profile import (
     fill_absent_sections as fill_sections,
@@ -39,7 +38,6 @@ from ..operators.readings import (
     latest_versions,
     mask_missing as mask,
     section_readings,
-    validate_readings as stamp_problems,
 )
 from ..operators.report import format_report as render_report
 from ..operators.report import format_section_means as render_section_means
@@ -117,9 +115,10 @@ def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_by_id(tables.readings(spark, folder))
 
 
-def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows whose stamp cannot place them, with the reason."""
-    return stamp_problems(tables.readings(spark, folder))
+def validate_readings(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Feed rows whose stamp cannot place them, with the reason, written to a quarantine table."""
+    quarantine = quarantine or fresh_path(spark, "feed-quarantine")
+    return jobs.validate_feed(spark, tables.readings(spark, folder), quarantine)
 
 
 def current_readings_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,9 +239,12 @@ def filter_malformed(spark: SparkSession, folder: str) -> DataFrame:
     return filter_lines(_lines(spark, folder).select("file_name", "line_no", "value"), on_error="drop")
 
 
-def validate_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archive line that does not become a reading, with its class."""
-    return rejected_lines(_lines(spark, folder))
+def validate_reading_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every archive line that does not become a reading, with its class;
+    unreadable lines are also written to a quarantine table."""
+    quarantine = quarantine or fresh_path(spark, "quarantine")
+    rejected, _ = jobs.validate_archive(spark, _lines(spark, folder), quarantine)
+    return rejected
 
 
 def section_means_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -83,9 +83,15 @@ def test_validate_reading_lines_classes(spark, data_dir):
 
 
 def test_clustering_assigns_every_profile_its_nearest_centre(spark, data_dir):
+    import numpy as np
+
     folder = os.path.join(data_dir, "sf0.01")
     profiles = queries.monthly_profile_rows(spark, folder)
-    got = clustering.profile_clustering(spark, folder)
-    assert got.count() == profiles.count()
-    assert got.select("station", "year", "month").distinct().count() == profiles.count()
-    assert got.filter("distance < 0 OR distance IS NULL").count() == 0
+    features, model = clustering.fit_regimes(profiles)
+    centres = np.array(model.clusterCenters())
+    got = {(r.station, r.year, r.month): (r.cluster, r.distance) for r in clustering.cluster_profiles(profiles).collect()}
+    assert len(got) == profiles.count()
+    for r in features.collect():
+        d = np.sqrt(((centres - r.features.toArray()) ** 2).sum(axis=1))
+        cluster, distance = got[(r.station, r.year, r.month)]
+        assert abs(distance - d[cluster]) < 1e-9 and d[cluster] <= d.min() + 1e-9
