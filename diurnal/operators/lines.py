@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal
 from ..functions.stamps import has_hour_piece, hour_of, month_text, year_text
-from ..functions.text import token, tokenize
+from ..functions.text import token
+from .columns import TOKENS, computed_once, with_tokens
 from ..spec import (
     DEW_POINT_TOKEN,
     MIN_TOKENS,
@@ -35,24 +36,9 @@ from ..spec import (
     LineStatus,
 )
 
-TOKENS = "tokens"
 ON_ERROR_MODES = ("fail", "drop")
 
 
-def with_tokens(lines: DataFrame, value: str = "value", limit: int = -1) -> DataFrame:
-    """Add the token array of each line as column ``tokens`` (see
-    ``tokenize`` for ``limit``), computed once per line."""
-    tokens = F.struct(tokenize(F.col(value), limit).alias(TOKENS))
-    return lines.select("*", F.inline(F.array(tokens)))
-
-
-def _barrier(df: DataFrame, column: str) -> DataFrame:
-    """Pass ``column`` through a generator so that filters on it run on the
-    computed value instead of being pushed down and evaluated again."""
-    rest = [c for c in df.columns if c != column]
-    return df.select(*rest, F.inline(F.array(F.struct(F.col(column).alias(column)))))
-
-
 def classify_lines(
     lines: DataFrame,
     value: str = "value",
@@ -114,7 +100,7 @@ def classify_lines(
         status.alias("status"),
         reason.alias("reason"),
     )
-    return _barrier(parsed, "status").select(*parsed.columns)
+    return computed_once(parsed, "status").select(*parsed.columns)
 
 
 def _check_mode(on_error: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal
 from ..functions.text import tokenize
+from ..operators.columns import computed_once, with_tokens
 from ..operators.report import format_report, format_section_means, order_key
 from ..spec import KEY, PROFILE_COLUMNS, REPORT_HEADER_KEY, REPORT_HEADER_VALUES
 
@@ -71,19 +72,24 @@ def parse_section_means(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     t = F.col("_t")
     nums = {i: parse_decimal(F.get(t, i)) for i in (3, 4, 5, 6)}
-    bad = (F.coalesce(F.size(t), F.lit(0)) < 7) | nums[3].isNull() | nums[4].isNull() | nums[5].isNull() | nums[6].isNull()
-    fail = F.raise_error(F.concat(F.lit("unreadable stage-one line: "), F.col(value)))
-    checked = lines.select(F.col(value), tokenize(F.col(value)).alias("_t")).filter(
-        F.when(bad, fail.isNull()).otherwise(F.lit(True))
-    )
-    return checked.select(
+    parsed = with_tokens(lines.select(value), value, name="_t").select(
+        F.col(value),
         F.get(t, 0).alias("station"),
         F.get(t, 1).alias("year"),
         F.get(t, 2).alias("month"),
-        nums[3].cast("int").alias("section"),
+        nums[3].alias("_section"),
         nums[4].alias("avg_temperature"),
         nums[5].alias("avg_dew_point"),
         nums[6].alias("avg_wind_speed"),
+        (F.coalesce(F.size(t), F.lit(0)) >= 7).alias("_ok"),
+    )
+    ok = F.col("_ok") & F.col("_section").isNotNull() & F.col("avg_temperature").isNotNull()
+    ok = ok & F.col("avg_dew_point").isNotNull() & F.col("avg_wind_speed").isNotNull()
+    fail = F.raise_error(F.concat(F.lit("unreadable stage-one line: "), F.col(value)))
+    checked = computed_once(parsed.withColumn("_ok", ok), "_ok")
+    return checked.filter(F.when(F.col("_ok"), F.lit(True)).otherwise(fail.isNull())).select(
+        "station", "year", "month", F.col("_section").cast("int").alias("section"),
+        "avg_temperature", "avg_dew_point", "avg_wind_speed",
     )
 
 
@@ -93,26 +99,29 @@ def parse_profile_report(lines: DataFrame, value: str = "value") -> DataFrame:
     key part on spaces into station, year, month; the value part on white
     space into the 12 numbers. A data line that does not parse fails."""
     v = F.col(value)
-    key_part = F.split(v, "\t", 2)
-    kt = F.get(key_part, 0)
-    vt = F.get(key_part, 1)
-    keys = tokenize(kt)
-    vals = tokenize(vt)
-    first = F.get(tokenize(v), 0)
-    data = lines.filter(F.coalesce(first != F.lit("STN---"), F.lit(True)) & (F.length(F.trim(v)) > 0))
-    parsed = data.select(
-        F.col(value), keys.alias("_k"), vals.alias("_v")
+    halves = F.split(v, "\t", 2)
+    parts = lines.select(
+        v, tokenize(F.get(halves, 0)).alias("_k"), tokenize(F.get(halves, 1)).alias("_v")
     )
+    parts = computed_once(computed_once(parts, "_k"), "_v")
+    data = parts.filter(F.coalesce(F.get(F.col("_k"), 0) != F.lit("STN---"), F.lit(True)) & (F.length(F.trim(v)) > 0))
     nums = [parse_decimal(F.get(F.col("_v"), i)) for i in range(len(PROFILE_COLUMNS))]
-    bad = (F.coalesce(F.size("_k"), F.lit(0)) < 3) | (F.coalesce(F.size("_v"), F.lit(0)) < len(PROFILE_COLUMNS))
-    for n in nums:
-        bad = bad | n.isNull()
-    fail = F.raise_error(F.concat(F.lit("unreadable report line: "), F.col(value)))
-    return parsed.filter(F.when(bad, fail.isNull()).otherwise(F.lit(True))).select(
+    parsed = data.select(
+        v,
         F.get(F.col("_k"), 0).alias("station"),
         F.get(F.col("_k"), 1).alias("year"),
         F.get(F.col("_k"), 2).alias("month"),
         *[n.alias(c) for n, c in zip(nums, PROFILE_COLUMNS)],
+        ((F.coalesce(F.size("_k"), F.lit(0)) >= 3) & (F.coalesce(F.size("_v"), F.lit(0)) >= len(PROFILE_COLUMNS)))
+        .alias("_ok"),
+    )
+    ok = F.col("_ok")
+    for c in PROFILE_COLUMNS:
+        ok = ok & F.col(c).isNotNull()
+    fail = F.raise_error(F.concat(F.lit("unreadable report line: "), v))
+    checked = computed_once(parsed.withColumn("_ok", ok), "_ok")
+    return checked.filter(F.when(F.col("_ok"), F.lit(True)).otherwise(fail.isNull())).select(
+        "station", "year", "month", *PROFILE_COLUMNS
     )
 
 

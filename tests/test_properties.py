@@ -70,3 +70,25 @@ def test_stage_one_text_round_trip(spark, scratch):
     back = read_section_means(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, means.collect()))
     assert back.filter(F.col("station") == "A_B").count() == 1
+
+
+def test_stage_one_reader_fails_on_unreadable_line(spark):
+    import pytest
+
+    from diurnal.sources.stage_text import parse_section_means
+
+    lines = spark.createDataFrame([("100 2006 01 1\t.50 1.00 2.00",), ("100 2006 01 2\t.50 x 2.00",)], "value STRING")
+    with pytest.raises(Exception, match="unreadable stage-one line"):
+        parse_section_means(lines).collect()
+
+
+def test_report_reader_skips_headers_anywhere(spark):
+    from diurnal.sources.stage_text import parse_profile_report
+    from diurnal.spec import REPORT_HEADER_KEY, REPORT_HEADER_VALUES
+
+    header = f"{REPORT_HEADER_KEY}\t{REPORT_HEADER_VALUES}"
+    row = "100 2006 01\t15.00 01.00 03.00 30.00 -06.00 00.00 00.50 -00.50 00.12 100.67 03.33 01.00 "
+    lines = spark.createDataFrame([(header,), (row,), (header,), (row.replace("100 ", "1000 ", 1),)], "value STRING")
+    got = sorted(tuple(r) for r in parse_profile_report(lines).collect())
+    assert [g[:3] for g in got] == [("100", "2006", "01"), ("1000", "2006", "01")]
+    assert got[0][3:] == (15.0, 1.0, 3.0, 30.0, -6.0, 0.0, 0.5, -0.5, 0.12, 100.67, 3.33, 1.0)
