@@ -71,7 +71,9 @@ def nearest_profiles(
     bound = F.when(F.col("_size") - 1 <= k, F.col("_span")).otherwise(F.get(F.array_sort(dists), k - 1))
     # A little slack so rounding in the bound never cuts a tie at the edge.
     slack = F.abs(bound) * F.lit(1e-9) + F.lit(1e-9)
-    rows = bounded.select(ident, *group, "_p", "_v", (bound + slack).alias("_u"))
+    # Both sides of the band join read these rows: materialise them once
+    # (one row per station-month, far smaller than the readings).
+    rows = bounded.select(ident, *group, "_p", "_v", (bound + slack).alias("_u")).checkpoint(eager=True)
 
     w = F.lit(float(bin_width))
     probes = rows.select(

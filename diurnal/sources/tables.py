@@ -11,18 +11,19 @@ READINGS = "readings"
 SECTION_LINES = "section_lines"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Use every core even when the source has fewer splits than cores.
 
     A large table arrives in many splits (row groups, file blocks) and is
     returned as it is. A table stored as one or a few row groups would
-    otherwise be parsed by one task; it is spread round-robin over the
-    cluster's default parallelism first, a shuffle that only happens when
-    the input is small.
+    otherwise be parsed by one task; it is spread over the cluster's
+    default parallelism first, a shuffle that only happens when the input
+    is small. Hashing on a unique ``key`` spreads evenly and gives the same
+    placement on every retry; without one, rows go round-robin.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *key) if key else df.repartition(cores)
     return df
 
 
@@ -35,7 +36,7 @@ def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines: file_name, line_no, value, file_modified. Parsing a
     line is the costliest step of every job, so a table in too few splits
     is spread over all cores first."""
-    return spread(read_table(spark, folder, READING_LINES))
+    return spread(read_table(spark, folder, READING_LINES), key=("file_name", "line_no"))
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
