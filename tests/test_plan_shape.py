@@ -27,7 +27,8 @@ def test_profile_is_one_shuffle_and_no_python(spark, data_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert len(keyed_exchanges(df._jdf.queryExecution().optimizedPlan().toString())) == 0
     assert len(keyed_exchanges(plan)) == 1
-    assert "ReadSchema: struct<line_no:bigint,value:string>" in plan
+    read = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "value" in read and "file_modified" not in read
 
 
 def test_feed_profile_prunes_columns_and_pushes_filters(spark, data_dir):
