@@ -1,0 +1,2 @@
+"""DataFrame operators: line rules, readings, profile aggregation, reports,
+audits and analyses."""

@@ -1,0 +1 @@
+"""Whole jobs, stored tables, incremental runs and ready-made queries."""

@@ -1,0 +1,2 @@
+"""Readers and writers: archive text folders, parquet tables and the two
+text outputs of the profile job."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs keeping profile tables current."""
