@@ -201,7 +201,7 @@ def read_profile_report(spark: SparkSession, folder: str, output: str | None = N
     output = output or fresh_path(spark, "report")
     jobs._require_absent(spark, output)
     profile = jobs.profile_from_section_means(_section_rows(spark, folder))
-    write_report(profile.repartition(files), output)
+    write_report(profile, output, files=files)
     return read_report_folder(spark, output)
 
 

@@ -35,15 +35,21 @@ def write_section_means(means: DataFrame, path: str, keys: Sequence[str] = KEY)
     section_means_lines(means, keys).write.mode("errorifexists").text(path)
 
 
-def write_profile_report(profile: DataFrame, path: str, keys: Sequence[str] = KEY) -> None:
+def write_profile_report(profile: DataFrame, path: str, keys: Sequence[str] = KEY, files: int | None = None) -> None:
     """Write monthly profiles as the text report, a header atop each file.
 
     The CSV writer with a tab separator writes the header once per part
     file (and in the single file of an empty result); no quoting applies
     and trailing white space is kept, so each data line ends with a space.
+    Part files hold consecutive key ranges, so reading them in name order
+    gives the key-byte order; ``files`` fixes their number.
     """
     fmt = format_report(profile, keys)
-    out = fmt.orderBy(order_key(keys)).select(
+    if files:
+        ordered = fmt.repartitionByRange(files, order_key(keys)).sortWithinPartitions(order_key(keys))
+    else:
+        ordered = fmt.orderBy(order_key(keys))
+    out = ordered.select(
         F.col("key_text").alias(REPORT_HEADER_KEY), F.col("value_text").alias(REPORT_HEADER_VALUES)
     )
     (
