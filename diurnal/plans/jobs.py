@@ -74,54 +74,62 @@ def write_quarantine(lines: DataFrame, path: str, header: Column | None = None)
     unreadable_lines(lines, header).write.mode("errorifexists").parquet(path)
 
 
-QUARANTINE_COLUMNS = ("_q_file", "_q_line", "_q_value", "_q_reason")
+LINE_PLACE = ("file_name", "line_no")
+TEXT_PLACE = ("file_name", "_path", "_start", "_row")
+
+
+def _q(name: str) -> str:
+    return f"_q_{name}"
 
 
 def totals_with_quarantine(
-    lines: DataFrame, header: Column | None = None, keep: Sequence[str] = ()
+    lines: DataFrame,
+    header: Column | None = None,
+    keep: Sequence[str] = (),
+    place: Sequence[str] = LINE_PLACE,
 ) -> DataFrame:
     """One pass over the archive for both the profile and the quarantine.
 
     Accepted lines are grouped by station-month into wide totals; each
-    unreadable line becomes its own group keyed by file and line number, so
-    the same scan and the same shuffle carry the (few) unreadable lines.
-    Columns in ``keep`` (e.g. a batch name) lead every grouping key. Split
-    the result with :func:`split_totals`.
+    unreadable line becomes its own group keyed by its ``place`` columns
+    (file and line number, or file, split and row for text read without
+    line numbers), so the same scan and the same shuffle carry the (few)
+    unreadable lines. The quarantined text rides in the grouping key, so
+    every aggregate buffer stays fixed-width and the plan stays a hash
+    aggregation. Columns in ``keep`` (e.g. a batch name) lead every
+    grouping key. Split the result with :func:`split_totals`.
     """
     if header is None:
         header = F.col("line_no") == 1
     classified = classify_lines(lines, header=header)
     bad = F.col("status") == LineStatus.UNREADABLE
     good = F.col("status") == LineStatus.ACCEPTED
+    carried = [*place, "value", "reason"]
     kept = classified.filter(good | bad).select(
         *keep,
         *[F.when(good, F.col(k)).alias(k) for k in KEY],
         F.when(good, F.col("hour")).alias("hour"),
         *[F.when(good, F.col(m)).alias(m) for m in MEASURES],
-        F.when(bad, F.col("file_name")).alias("_q_file"),
-        F.when(bad, F.col("line_no")).alias("_q_line"),
-        F.when(bad, F.col("value")).alias("_q_value"),
-        F.when(bad, F.col("reason")).alias("_q_reason"),
+        *[F.when(bad, F.col(c)).alias(_q(c)) for c in carried],
     )
     obs = mask_missing(assign_day_section(kept))
-    # The quarantined text rides in the grouping key (it is unique per file
-    # and line), so every aggregate buffer stays fixed-width and the plan
-    # stays a hash aggregation.
-    return profile_totals(obs, [*keep, *KEY, *QUARANTINE_COLUMNS])
+    return profile_totals(obs, [*keep, *KEY, *[_q(c) for c in carried]])
 
 
-def split_totals(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_totals(combined: DataFrame, place: Sequence[str] = LINE_PLACE) -> tuple[DataFrame, DataFrame]:
     """(wide totals per station-month, quarantine rows) of
-    :func:`totals_with_quarantine`."""
-    totals = combined.filter(F.col("_q_file").isNull() & F.col("_q_line").isNull()).drop(*QUARANTINE_COLUMNS)
+    :func:`totals_with_quarantine`. Quarantine rows hold the leading
+    ``keep`` columns, the ``place`` columns, status, value and reason."""
+    carried = [*place, "value", "reason"]
+    is_bad = F.col(_q("reason")).isNotNull()
+    totals = combined.filter(~is_bad).drop(*[_q(c) for c in carried])
     leading = combined.columns[: combined.columns.index(KEY[0])]
-    quarantine = combined.filter(F.col("_q_file").isNotNull() | F.col("_q_line").isNotNull()).select(
+    quarantine = combined.filter(is_bad).select(
         *leading,
-        F.col("_q_file").alias("file_name"),
-        F.col("_q_line").alias("line_no"),
+        *[F.col(_q(c)).alias(c) for c in place],
         F.lit(LineStatus.UNREADABLE).alias("status"),
-        F.col("_q_value").alias("value"),
-        F.col("_q_reason").alias("reason"),
+        F.col(_q("value")).alias("value"),
+        F.col(_q("reason")).alias("reason"),
     )
     return totals, quarantine
 
@@ -139,6 +147,15 @@ def _profile_totals_and_quarantine(
     return totals
 
 
+def _write_outputs(totals: DataFrame, output: str) -> DataFrame:
+    """Stage-one text at ``<output>_3v`` and the report at ``<output>``,
+    both from the same (checkpointed) totals; returns the profile rows."""
+    write_section_means(sections_from_totals(totals), output + STAGE_ONE_SUFFIX)
+    profile = profile_from_totals(totals)
+    write_profile_report(profile, output)
+    return profile
+
+
 def section_means_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -181,10 +198,7 @@ def monthly_profile_job(
     _require_absent(spark, output, stage_one, quarantine if on_error == "drop" else None)
     work_dir(spark)
     totals = _profile_totals_and_quarantine(spark, lines, on_error, quarantine)
-    write_section_means(sections_from_totals(totals), stage_one)
-    profile = profile_from_totals(totals)
-    write_profile_report(profile, output)
-    return profile
+    return _write_outputs(totals, output)
 
 
 def profile_from_section_means(means: DataFrame) -> DataFrame:
@@ -252,11 +266,39 @@ def validate_feed(spark: SparkSession, readings: DataFrame, quarantine: str | No
 def run_monthly_profile_job(
     spark: SparkSession, input_path: str, output_path: str, on_error: str = "drop"
 ) -> DataFrame:
-    """Entry point over a folder of archive text files (plain or compressed)."""
-    from ..sources.archive import read_archive_text
+    """Entry point over a folder of archive text files (plain or compressed).
 
-    lines = read_archive_text(spark, input_path, line_numbers=True)
-    return monthly_profile_job(spark, lines, output_path, on_error=on_error)
+    The archive is read once: the first line of every file is recognised
+    by its position, and unreadable lines carry their file, split and row.
+    Their line numbers follow directly for lines in a file's first split;
+    only when one lies further in does a counting pass over the text give
+    the offsets of later splits.
+    """
+    from ..sources.archive import number_lines, read_archive_positions, split_line_offsets
+
+    stage_one = output_path + STAGE_ONE_SUFFIX
+    quarantine = output_path + QUARANTINE_SUFFIX
+    _require_absent(spark, output_path, stage_one, quarantine if on_error == "drop" else None)
+    work_dir(spark)
+    positioned = read_archive_positions(spark, input_path)
+    header = (F.col("_start") == 0) & (F.col("_row") == 0)
+    if on_error == "fail":
+        where = F.concat_ws(" ", F.col("file_name"), F.lit("split at byte"), F.col("_start").cast("string"),
+                            F.lit("row"), (F.col("_row") + 1).cast("string"))
+        obs = accepted_only(classify_lines(positioned, header=header), "fail", where)
+        totals = profile_totals(mask_missing(assign_day_section(obs.select(*KEY, "hour", *MEASURES))))
+        return _write_outputs(totals.checkpoint(eager=True), output_path)
+    combined = totals_with_quarantine(positioned, header=header, place=TEXT_PLACE).checkpoint(eager=True)
+    totals, bad = split_totals(combined, place=TEXT_PLACE)
+    bad = bad.checkpoint(eager=True)
+    if bad.filter(F.col("_start") > 0).isEmpty():
+        numbered = bad.withColumn("line_no", F.col("_row") + 1)
+    else:
+        numbered = number_lines(bad, split_line_offsets(spark, input_path))
+    numbered.select("file_name", "line_no", "status", "value", "reason").write.mode("errorifexists").parquet(
+        quarantine
+    )
+    return _write_outputs(totals, output_path)
 
 
 def run_profile_report_job(spark: SparkSession, stage_one_path: str, output_path: str) -> DataFrame:

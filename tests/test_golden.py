@@ -126,3 +126,27 @@ def test_strict_mode_fails(spark, scratch):
     )
     with pytest.raises(Exception, match="unreadable archive line"):
         monthly_profile_job(spark, table, os.path.join(scratch, "out"), on_error="fail")
+
+
+@pytest.mark.parametrize("split_bytes", [None, "64"])
+def test_text_job_quarantine_line_numbers(spark, scratch, split_bytes):
+    archive = os.path.join(scratch, "archive")
+    os.makedirs(archive)
+    bad = "100 x 20060101_5 1O.2 1 x x x x x x x 1"  # made-up unreadable reading
+    lines = [ARCHIVE[0], bad] + ARCHIVE[1:] + [bad]
+    with open(os.path.join(archive, "f.dat"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        if split_bytes:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        output = os.path.join(scratch, "out")
+        run_monthly_profile_job(spark, archive, output)
+        got = sorted((r.file_name, r.line_no) for r in spark.read.parquet(output + "_quarantine").collect())
+        assert got == [("f.dat", 2), ("f.dat", len(lines))]
+        assert [line for part in read_parts(output) for line in part[1:]] == REPORT
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_open)
