@@ -188,11 +188,3 @@ def unreadable_lines(
 ) -> DataFrame:
     """The quarantine: unreadable lines with file name, line number and reason."""
     return rejected_lines(lines, header, value, keep).filter(F.col("status") == LineStatus.UNREADABLE)
-
-
-def fail_on_unreadable(lines: DataFrame, header: Column | None = None, value: str = "value") -> DataFrame:
-    """Strict mode: a plan that fails when any unreadable line exists and
-    otherwise returns the (empty) quarantine."""
-    bad = unreadable_lines(lines, header, value)
-    fail = F.raise_error(F.concat(F.lit("unreadable archive line at "), archive_place(), F.lit(": "), F.col("reason")))
-    return bad.filter(F.coalesce(fail.cast("boolean"), F.lit(True)))

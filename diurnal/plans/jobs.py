@@ -274,7 +274,7 @@ def run_monthly_profile_job(
     only when one lies further in does a counting pass over the text give
     the offsets of later splits.
     """
-    from ..sources.archive import number_lines, read_archive_positions, split_line_offsets
+    from ..sources.archive import read_archive_positions
 
     stage_one = output_path + STAGE_ONE_SUFFIX
     quarantine = output_path + QUARANTINE_SUFFIX
@@ -290,17 +290,28 @@ def run_monthly_profile_job(
         return _write_outputs(totals.checkpoint(eager=True), output_path)
     combined = totals_with_quarantine(positioned, header=header, place=TEXT_PLACE).checkpoint(eager=True)
     totals, bad = split_totals(combined, place=TEXT_PLACE)
-    bad = bad.checkpoint(eager=True)
-    if bad.filter(F.col("_start") > 0).isEmpty():
-        numbered = bad.withColumn("line_no", F.col("_row") + 1)
-    else:
-        numbered = number_lines(bad, split_line_offsets(spark, input_path))
+    numbered = number_quarantine(spark, bad.checkpoint(eager=True), input_path)
     numbered.select("file_name", "line_no", "status", "value", "reason").write.mode("errorifexists").parquet(
         quarantine
     )
     return _write_outputs(totals, output_path)
 
 
+def number_quarantine(
+    spark: SparkSession, bad: DataFrame, input_path: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Line numbers for positioned quarantine rows (``_path``, ``_start``,
+    ``_row``) of the archive read from ``input_path`` (and ``files``).
+    Rows in a file's first split are numbered directly; a counting pass
+    over the same files runs only when some row lies further in. ``bad``
+    should be materialised (it is read twice)."""
+    from ..sources.archive import number_lines, split_line_offsets
+
+    if bad.filter(F.col("_start") > 0).isEmpty():
+        return bad.withColumn("line_no", F.col("_row") + 1)
+    return number_lines(bad, split_line_offsets(spark, input_path, files))
+
+
 def run_profile_report_job(spark: SparkSession, stage_one_path: str, output_path: str) -> DataFrame:
     """Entry point over a kept stage-one folder (every file)."""
     return profile_report_job(spark, read_text_lines(spark, stage_one_path), output_path)
