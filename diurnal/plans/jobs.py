@@ -45,7 +45,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _require_absent(spark: SparkSession, *paths: str) -> None:
+def require_absent(spark: SparkSession, *paths: str) -> None:
     for p in paths:
         if p and path_exists(spark, p):
             raise FileExistsError(f"output already exists: {p}")
@@ -171,7 +171,7 @@ def section_means_job(
     ``<output>_quarantine``) or, with ``on_error="fail"``, stop the job.
     """
     quarantine = quarantine or output + QUARANTINE_SUFFIX
-    _require_absent(spark, output, quarantine if on_error == "drop" else None)
+    require_absent(spark, output, quarantine if on_error == "drop" else None)
     work_dir(spark)
     totals = _profile_totals_and_quarantine(spark, lines, on_error, quarantine)
     means = sections_from_totals(totals)
@@ -195,7 +195,7 @@ def monthly_profile_job(
     totals."""
     stage_one = output + STAGE_ONE_SUFFIX
     quarantine = quarantine or output + QUARANTINE_SUFFIX
-    _require_absent(spark, output, stage_one, quarantine if on_error == "drop" else None)
+    require_absent(spark, output, stage_one, quarantine if on_error == "drop" else None)
     work_dir(spark)
     totals = _profile_totals_and_quarantine(spark, lines, on_error, quarantine)
     return _write_outputs(totals, output)
@@ -229,7 +229,7 @@ def profile_from_section_means(means: DataFrame) -> DataFrame:
 def profile_report_job(spark: SparkSession, stage_one_lines: DataFrame, output: str) -> DataFrame:
     """Stage two alone over kept stage-one text lines (column ``value``):
     monthly profiles, written as the report at ``output``."""
-    _require_absent(spark, output)
+    require_absent(spark, output)
     work_dir(spark)
     profile = profile_from_section_means(parse_section_means(stage_one_lines)).checkpoint(eager=True)
     write_profile_report(profile, output)
@@ -278,7 +278,7 @@ def run_monthly_profile_job(
 
     stage_one = output_path + STAGE_ONE_SUFFIX
     quarantine = output_path + QUARANTINE_SUFFIX
-    _require_absent(spark, output_path, stage_one, quarantine if on_error == "drop" else None)
+    require_absent(spark, output_path, stage_one, quarantine if on_error == "drop" else None)
     work_dir(spark)
     positioned = read_archive_positions(spark, input_path)
     header = (F.col("_start") == 0) & (F.col("_row") == 0)

@@ -50,6 +50,7 @@ from ..sources.stage_text import (
     read_text_lines,
     section_means_lines,
     write_profile_report as write_report,
+    write_section_means as write_stage_one,
 )
 from ..spec import LineStatus
 from . import jobs
@@ -94,9 +95,7 @@ def section_means_from_readings(spark: SparkSession, folder: str, output: str |
     """Stage one over the typed feed; writes stage-one text when ``output`` is given."""
     means = rounded_section_means(section_readings(tables.readings(spark, folder)))
     if output:
-        from ..sources.stage_text import write_section_means as write_means
-
-        write_means(means, output)
+        write_stage_one(means, output)
     return means
 
 
@@ -183,7 +182,7 @@ def profile_report_job(spark: SparkSession, folder: str, output: str | None = No
 def write_section_means(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write stage-one rows as text and read every written line back."""
     output = output or fresh_path(spark, "stage-one")
-    jobs._require_absent(spark, output)
+    jobs.require_absent(spark, output)
     section_means_lines(_section_rows(spark, folder)).write.mode("errorifexists").text(output)
     return read_text_lines(spark, output)
 
@@ -199,7 +198,7 @@ def write_profile_report(spark: SparkSession, folder: str, output: str | None =
 def read_profile_report(spark: SparkSession, folder: str, output: str | None = None, files: int = 4) -> DataFrame:
     """Write the report of stage two in several files, then parse it back."""
     output = output or fresh_path(spark, "report")
-    jobs._require_absent(spark, output)
+    jobs.require_absent(spark, output)
     profile = jobs.profile_from_section_means(_section_rows(spark, folder))
     write_report(profile, output, files=files)
     return read_report_folder(spark, output)
