@@ -58,6 +58,9 @@ def read_parts(folder):
     for f in files:
         with open(f, encoding="utf-8", newline="") as handle:
             text = handle.read()
+        if not text:
+            per_file.append([])
+            continue
         assert text.endswith("\n")
         per_file.append(text[:-1].split("\n"))
     return per_file
@@ -150,3 +153,12 @@ def test_text_job_quarantine_line_numbers(spark, scratch, split_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
         spark.conf.set("spark.sql.files.openCostInBytes", old_open)
+
+
+def test_header_only_archive_gives_a_report_with_just_its_header(spark, scratch):
+    table = spark.createDataFrame([("wx/h.dat", 1, ARCHIVE[0])], "file_name STRING, line_no BIGINT, value STRING")
+    output = os.path.join(scratch, "out")
+    assert monthly_profile_job(spark, table, output).count() == 0
+    assert [line for part in read_parts(output + "_3v") for line in part] == []
+    report = read_parts(output)
+    assert report and all(part == [HEADER] for part in report)
