@@ -162,3 +162,14 @@ def test_header_only_archive_gives_a_report_with_just_its_header(spark, scratch)
     assert [line for part in read_parts(output + "_3v") for line in part] == []
     report = read_parts(output)
     assert report and all(part == [HEADER] for part in report)
+
+
+def test_mean_over_files_is_the_true_mean(spark, scratch):
+    rows = [
+        ("a.dat", 1, ARCHIVE[0]), ("a.dat", 2, "100 x 20060101_5 10.0 1.0 x x x x x x x 1.0"),
+        ("a.dat", 3, "100 x 20060101_6 20.0 1.0 x x x x x x x 1.0"),
+        ("b.dat", 1, ARCHIVE[0]), ("b.dat", 2, "100 x 20060101_7 60.0 1.0 x x x x x x x 1.0"),
+    ]
+    table = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, value STRING").repartition(3)
+    got = monthly_profile_job(spark, table, os.path.join(scratch, "out")).collect()
+    assert [(r.station, r.s1_at) for r in got] == [("100", 30.0)]
