@@ -46,6 +46,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work when an output already exists (empty entries
+    are ignored), so a job never leaves one output written and the next
+    refused."""
     for p in paths:
         if p and path_exists(spark, p):
             raise FileExistsError(f"output already exists: {p}")
