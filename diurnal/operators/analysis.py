@@ -194,3 +194,22 @@ def section_coverage(obs: DataFrame) -> DataFrame:
         F.countDistinct("day").alias("days"),
         *[F.sum(f"_{m}").alias(f"{m}_valid") for m in MEASURES],
     )
+
+
+def dead_sensor_report(accepted: DataFrame) -> DataFrame:
+    """Files where a measure is missing on every accepted line of a
+    station: a sensor outage rather than scattered gaps.
+
+    ``accepted`` holds file_name, station and the three measures with
+    markers kept. Columns: file_name, station, measure, lines.
+    """
+    per_file = accepted.groupBy("file_name", "station").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(F.col(m) == F.lit(MISSING_MARKERS[m]), F.lit(1))).alias(f"_{m}") for m in MEASURES],
+    )
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"_{m}").alias("missing")) for m in MEASURES])
+    return (
+        per_file.select("file_name", "station", "lines", F.inline(cells))
+        .filter(F.col("missing") == F.col("lines"))
+        .select("file_name", "station", "measure", "lines")
+    )

@@ -352,7 +352,20 @@ SELECT station, year, month, section, count(*) AS readings, count(DISTINCT hour)
        count(w_valid) AS wind_speed_valid
 FROM obs GROUP BY station, year, month, section"""
 
+DEAD_SENSOR_REPORT = f"""WITH {LINES_CTE},
+per_file AS (
+  SELECT file_name, station, count(*) AS lines,
+         count(*) FILTER (WHERE temperature = 9999.9) AS t_missing,
+         count(*) FILTER (WHERE dew_point = 9999.9) AS d_missing,
+         count(*) FILTER (WHERE wind_speed = 999.9) AS w_missing
+  FROM accepted GROUP BY file_name, station
+)
+SELECT file_name, station, 'temperature' AS measure, lines FROM per_file WHERE t_missing = lines
+UNION ALL SELECT file_name, station, 'dew_point', lines FROM per_file WHERE d_missing = lines
+UNION ALL SELECT file_name, station, 'wind_speed', lines FROM per_file WHERE w_missing = lines"""
+
 ALL = {
+    "dead_sensor_report": DEAD_SENSOR_REPORT,
     "section_coverage": SECTION_COVERAGE,
     "scan_text": SCAN_TEXT,
     "scan_text_skip_header": SCAN_TEXT_SKIP_HEADER,

@@ -341,3 +341,8 @@ def section_coverage(spark: SparkSession, folder: str) -> DataFrame:
         "station", "year", "month", "hour", day.alias("day"), "temperature", "dew_point", "wind_speed"
     )
     return analysis.section_coverage(mask(with_section(accepted)))
+
+
+def dead_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files where one measure is missing on every line of a station."""
+    return analysis.dead_sensor_report(_accepted(spark, folder))
