@@ -213,3 +213,28 @@ def dead_sensor_report(accepted: DataFrame) -> DataFrame:
         .filter(F.col("missing") == F.col("lines"))
         .select("file_name", "station", "measure", "lines")
     )
+
+
+def profile_trend(monthly_totals: DataFrame) -> DataFrame:
+    """Year-over-year change of each station-month profile: every value
+    minus the same station's value in the same calendar month of the
+    previous year (year read as a number), rounded half-even to 2 decimals;
+    null where either year has no readings in that section. Months with no
+    row the year before give no row."""
+    present = [f"s{s}_n" for s in SECTIONS]
+    # Both sides of the year-to-year join read these rows (one per
+    # station-month): materialise them once.
+    cur = profile_from_totals(monthly_totals, keep=present).withColumn("_y", F.col("year").try_cast("int"))
+    cur = cur.checkpoint(eager=True)
+    prev = cur.select(
+        "station", "month", (F.col("_y") + 1).alias("_y"),
+        *[F.col(c).alias(f"_p_{c}") for c in cur.columns if c not in ("station", "year", "month", "_y")],
+    )
+    joined = cur.join(prev, ["station", "month", "_y"])
+    cols = []
+    for s in SECTIONS:
+        both = (F.col(f"s{s}_n") > 0) & (F.col(f"_p_s{s}_n") > 0)
+        for m in MEASURES:
+            c = f"s{s}_{MEASURE_CODES[m]}"
+            cols.append(F.when(both, round2(F.col(c) - F.col(f"_p_{c}"))).alias(c))
+    return joined.select(*KEY, *cols)

@@ -364,7 +364,18 @@ SELECT file_name, station, 'temperature' AS measure, lines FROM per_file WHERE t
 UNION ALL SELECT file_name, station, 'dew_point', lines FROM per_file WHERE d_missing = lines
 UNION ALL SELECT file_name, station, 'wind_speed', lines FROM per_file WHERE w_missing = lines"""
 
+PROFILE_TREND = f"""WITH {LINES_CTE},
+mon AS ({_profile_select('station, year, month')}),
+present AS (SELECT station, year, month, {', '.join(f'count(*) FILTER (WHERE section = {s}) AS n{s}' for s in SECTIONS)}
+            FROM observations GROUP BY station, year, month),
+cur AS (SELECT mon.*, {', '.join(f'present.n{s}' for s in SECTIONS)}, TRY_CAST(mon.year AS INTEGER) AS y
+        FROM mon JOIN present USING (station, year, month))
+SELECT c.station, c.year, c.month,
+  {', '.join(f"CASE WHEN c.n{s} > 0 AND p.n{s} > 0 THEN {_round(f'c.s{s}_{MEASURE_CODES[m]} - p.s{s}_{MEASURE_CODES[m]}')} END AS s{s}_{MEASURE_CODES[m]}" for s in SECTIONS for m in MEASURES)}
+FROM cur c JOIN cur p ON c.station = p.station AND c.month = p.month AND c.y = p.y + 1"""
+
 ALL = {
+    "profile_trend": PROFILE_TREND,
     "dead_sensor_report": DEAD_SENSOR_REPORT,
     "section_coverage": SECTION_COVERAGE,
     "scan_text": SCAN_TEXT,

@@ -346,3 +346,8 @@ def section_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def dead_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files where one measure is missing on every line of a station."""
     return analysis.dead_sensor_report(_accepted(spark, folder))
+
+
+def profile_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each station-month profile from the same month a year before."""
+    return analysis.profile_trend(_monthly_totals(spark, folder))
