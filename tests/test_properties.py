@@ -92,3 +92,20 @@ def test_report_reader_skips_headers_anywhere(spark):
     got = sorted(tuple(r) for r in parse_profile_report(lines).collect())
     assert [g[:3] for g in got] == [("100", "2006", "01"), ("1000", "2006", "01")]
     assert got[0][3:] == (15.0, 1.0, 3.0, 30.0, -6.0, 0.0, 0.5, -0.5, 0.12, 100.67, 3.33, 1.0)
+
+
+def test_key_positions_rank_by_key_bytes_across_partitions(spark):
+    from diurnal.operators.report import key_positions
+
+    rnd = random.Random(11)
+    stations = ["100", "1000", "10", "AWS_1", "007", "A_B", "Z"]
+    rows = sorted({(rnd.choice(stations), str(2020 + rnd.randint(0, 3)), f"{rnd.randint(1, 12):02d}") for _ in range(300)})
+    df = spark.createDataFrame(rows, "station STRING, year STRING, month STRING").repartition(13)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = {(r.station, r.year, r.month): r.position for r in key_positions(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    ordered = sorted(rows, key=lambda r: "_".join(r).encode("utf-8"))
+    assert got == {r: i + 1 for i, r in enumerate(ordered)}
