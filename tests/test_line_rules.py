@@ -101,3 +101,18 @@ def test_reasons_name_the_defect(spark):
     reasons = {r.status: r.reason for r in rejected_lines(df).filter("line_no > 1").collect()}
     assert "temperature" in reasons["unreadable"]
     assert reasons["dropped"] == "fewer than 3 tokens"
+
+
+def test_validation_counts_classes_and_strict_mode_fails(spark, scratch):
+    import os
+
+    from diurnal.plans.jobs import validate_archive
+
+    df = lines_df(spark, [VALID, "EOF", "100 x 20060101_HR 1 1 x x x x x x x 1", VALID])
+    rejected, counts = validate_archive(spark, df, os.path.join(scratch, "quarantine"))
+    assert counts == {"header": 1, "dropped": 1, "unreadable": 1}
+    assert rejected.count() == 3
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
+    assert [(r.line_no, r.status) for r in bad] == [(4, "unreadable")]
+    with pytest.raises(ValueError, match="1 unreadable"):
+        validate_archive(spark, df, strict=True)
