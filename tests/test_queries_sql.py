@@ -95,3 +95,12 @@ def test_clustering_assigns_every_profile_its_nearest_centre(spark, data_dir):
         d = np.sqrt(((centres - r.features.toArray()) ** 2).sum(axis=1))
         cluster, distance = got[(r.station, r.year, r.month)]
         assert abs(distance - d[cluster]) < 1e-9 and d[cluster] <= d.min() + 1e-9
+
+
+def test_feed_stage_one_text_written_and_read_back(spark, data_dir, scratch):
+    from diurnal.sources.stage_text import read_section_means
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "stage1")
+    means = queries.section_means_from_readings(spark, folder, output=out)
+    assert _rows(read_section_means(spark, out).collect()) == _rows(means.collect())
