@@ -24,7 +24,7 @@ from .storage import stored, strings
 #: Labelled documents that the classifier is fitted on, on average.
 TRAINING_ROWS = 20_000
 #: Documents a sign must be in to count, and how telling it must be.
-LEAST_DOCUMENTS, LEAST_ODDS = 5, 2.0
+LEAST_DOCUMENTS, LEAST_ODDS = 3, 2.0
 #: Signs a model holds at most.
 SIGNS = 50_000
 #: Beyond these log odds one document can't say more.
@@ -110,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classi
     first, second = sample.filter("half = 0"), sample.filter("half = 1")
     sizes = {r["good"]: r["count"] for r in first.groupBy("good").count().collect()}
     bad, good = (sizes.get(k, 0) + 1 for k in (0, 1))
-    odds = F.log((F.col("good") + 0.1) / good) - F.log((F.col("bad") + 0.1) / bad)
+    odds = F.log((F.col("good") + 0.3) / good) - F.log((F.col("bad") + 0.3) / bad)
     telling = _sign_counts(first).filter(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS).withColumn("odds", odds)
     telling = telling.filter(F.abs("odds") >= LEAST_ODDS).orderBy(F.desc(F.abs("odds")), "sign").limit(SIGNS)
     raw = Classifier({r["sign"]: r["odds"] for r in telling.select("sign", "odds").collect()}, 0.0, 1.0)

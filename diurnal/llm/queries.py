@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, personal_data, quality, simhash, token_files
+from . import bpe, decontamination, language, neighbours, pages, personal_data, quality, simhash, token_files
 from .storage import table
 
 
@@ -76,3 +76,21 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, good_labels(spark, folder))
     found = quality.quality(docs, model, F.col("source"), F.col("lang"))
     return found.select("doc_id", "source", "lang", "quality.*").filter(F.col("posterior") >= quality.KEPT)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, copied or paraphrased."""
+    docs = table(spark, folder, "documents")
+    found = decontamination.contamination(docs, table(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.inline(found))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    found = pages.extract_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding by inner product."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)

@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -218,3 +218,22 @@ def near_duplicates(
     smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
     member = member.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(member, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest key.
+
+    Rows that repeat a key are one document, of which one row stays. Rows
+    without a key can't be told apart and all stay.
+    """
+    found = near_duplicates(docs, key, text, words, distance).groupBy(key)
+    found = stored(found.agg(F.max(F.col(key) == F.col("component_id")).alias("first"), F.count("*").alias("rows")), "near-duplicates")
+    left = docs.join(found.filter("not first").select(key), key, "left_anti").select(*docs.columns)
+    repeated = found.filter((F.col("rows") > 1) & F.col(key).isNotNull()).select(key)
+    if repeated.isEmpty():
+        return left
+    order = Window.partitionBy(key).orderBy(F.xxhash64(*docs.columns))
+    once = left.join(repeated, key, "left_semi").withColumn("__place", F.row_number().over(order)).filter("__place = 1")
+    return left.join(repeated, key, "left_anti").select(*docs.columns).union(once.select(*docs.columns))
