@@ -9,24 +9,33 @@ from __future__ import annotations
 
 import json
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import fresh_path
+from .bpe import PATTERN
 from .elias_fano import EliasFano
 from .storage import stored, strings
 
-#: Words whose ids a worker remembers, and the longest such word.
-KNOWN_WORDS, LONGEST_WORD = 600_000, 64
+#: Words whose ids a worker remembers before it forgets those it hasn't met
+#: since as many others, and the longest such word.
+KNOWN_WORDS, LONGEST_WORD = 700_000, 64
 #: Ids that are read at once.
 READ_IDS = 1 << 22
+#: Pre-tokens as byte-level tokenizers match them, and the last character up to
+#: which this expression and theirs surely tell letters and white space alike.
+PRE_TOKEN, LAST_PLAIN = regex.compile(PATTERN), "\u024f"
+#: What often follows a word, one pre-token together.
+MARKS = ".,;:!?"
 FILES = "path string, first bigint, documents bigint, tokens bigint"
 
 
@@ -36,37 +45,75 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def byte_letters() -> dict[int, str]:
+    """The letters that stand for the 256 bytes in byte-level vocabularies:
+    printable Latin-1 characters for themselves, the rest numbered from 256."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    rest = (b for b in range(256) if b not in shown)
+    return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(rest)}
+
+
 class WordEncoder:
-    """Ids of whole texts, with the ids of earlier words remembered.
+    """Ids of whole texts by a byte-level BPE tokenizer, with the ids of earlier
+    words remembered.
 
-    Byte-level BPE never joins a space to the text before it when a word
-    follows. So a text can be split before such spaces and the parts be encoded
-    alone. A text with other white space after a space is encoded at once.
+    Its pre-tokens never join a space to the text before it when a word follows.
+    So a text can be split before such spaces and the parts be encoded alone. A
+    text with other white space after a space is encoded at once.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
+        self.earlier: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _piece(self, text: str) -> bytes:
+        """The ids of one pre-token, by the tokenizer's model."""
+        known, name = (self.known, text[1:]) if text[0] == " " else (self.pieces, text)
+        ids = known.get(name) or (self.earlier.get(name) if known is self.known else None)
+        if ids is None:
+            letters = text.encode().decode("latin-1").translate(self.letters)
+            ids = array(self.code, [token.id for token in self.model.tokenize(letters)]).tobytes()
+            if len(name) <= LONGEST_WORD:
+                known[name] = ids
+        return ids
+
+    def _part(self, text: str) -> bytes:
+        """The ids of a text whose start and end are those of pre-tokens."""
+        if text and max(text) > LAST_PLAIN:
+            return self._whole(text)
+        return b"".join(map(self._piece, PRE_TOKEN.findall(text)))
 
     def __call__(self, text: str) -> bytes:
         first, *words = text.split(" ")
         ids = list(map(self.known.get, words))
         if None in ids:
-            new = list({word for word, found in zip(words, ids, strict=True) if found is None})
-            if any(not word or word[0].isspace() for word in new):
-                return self._ids([text])[0]
-            found = dict(zip(new, self._ids([f" {word}" for word in new]), strict=True))
-            ids = [found[word] if known is None else known for word, known in zip(words, ids, strict=True)]
-            if len(self.known) + len(found) > KNOWN_WORDS:
-                self.known.clear()
-            self.known.update((word, x) for word, x in found.items() if len(word) <= LONGEST_WORD)
-        return b"".join([*self._ids([first]), *ids])
+            if len(self.known) > KNOWN_WORDS:
+                self.known, self.earlier = {}, self.known
+            if len(self.pieces) > KNOWN_WORDS // 4:
+                self.pieces.clear()
+            for i, word in enumerate(words):
+                if ids[i] is None:
+                    if not word or word[0].isspace():
+                        return self._whole(text)
+                    core = word.rstrip(MARKS)
+                    if word in self.earlier:
+                        ids[i] = self.earlier[word]
+                    elif core.isalpha() and max(core) <= LAST_PLAIN:
+                        ids[i] = self._piece(f" {core}") + (self._piece(word[len(core) :]) if core != word else b"")
+                    else:
+                        ids[i] = self._part(f" {word}")
+                    if len(word) <= LONGEST_WORD:
+                        self.known[word] = ids[i]
+        return b"".join([self._part(first), *ids])
 
 
 @lru_cache(maxsize=1)
