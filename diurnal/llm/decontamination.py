@@ -68,12 +68,13 @@ class Item:
 
 @dataclass(frozen=True)
 class Index:
-    """Benchmark passages in latent space. The last row of ``weights`` is for
-    words that no item has."""
+    """Benchmark passages in latent space. The last of ``weights`` is for words
+    that no item has; ``squares`` has the weights' squares, a zero before the last."""
 
     items: list[Item]
     terms: dict[str, int]
     weights: np.ndarray
+    squares: np.ndarray
     places: np.ndarray
     passages: np.ndarray
     passage_terms: np.ndarray
@@ -193,7 +194,8 @@ def build_index(docs: DataFrame, items: list[Item], text: str = "text") -> Index
     passages = np.array([places[found].sum(axis=0) for found in ids])
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
     listed = np.array([found + [-1] * (PASSAGE_WORDS - len(found)) for found in ids])
-    return Index(items, terms, weights, places, passages, listed, np.array([n for n, _ in cut]), np.array([start for _, start in cut]))
+    squares = np.insert(weights**2, len(terms), 0.0)
+    return Index(items, terms, weights, squares, places, passages, listed, np.array([n for n, _ in cut]), np.array([start for _, start in cut]))
 
 
 def _shared_weight(runs: np.ndarray, passages: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -221,10 +223,10 @@ def find_items(text: str, index: Index) -> list[tuple[int, int, float, float, bo
     """The items in a text, each once: item_id, first word, cosine, share, answer."""
     words = words_of(text)
     ids = np.fromiter(map(index.terms.get, words, repeat(-1)), np.int64, len(words))
-    if len(ids) < PASSAGE_WORDS:
+    if len(ids) < PASSAGE_WORDS:  # padding weighs nothing
         ids = np.concatenate([ids, np.full(PASSAGE_WORDS - len(ids), -2)])
-    weight = np.where(ids == -2, 0, index.weights[ids] ** 2)
-    total, known = (np.concatenate([[0], np.cumsum(x)]) for x in (weight, np.where(ids >= 0, weight, 0)))
+    squares = index.squares[ids]
+    total, known = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, squares * (ids >= 0)))
     total, known = (x[PASSAGE_WORDS:] - x[:-PASSAGE_WORDS] for x in (total, known))
     starts = np.flatnonzero((known > 0) & (known >= KNOWN * total))
     found: dict[int, tuple] = {}

@@ -114,7 +114,7 @@ def train(texts: DataFrame, contexts: int = CONTEXTS, rows: int = TRAINING_ROWS,
         reached = left / np.maximum(left.sum(axis=2, keepdims=True), 1e-300)
         found = np.where(seen > 0, seen, kinds * reached) / np.maximum(sums + np.where(kinds < 256, kinds, 0), 1)
         chance[rows_here] = np.where(kinds > 0, found, below)
-    bits = -np.log2(np.maximum(chance, 1e-30)).transpose(0, 2, 1).reshape(-1, len(languages))
+    bits = -np.log2(np.maximum(chance, 1e-30)).transpose(0, 2, 1).reshape(len(listed) * 256, len(languages))
     return Model(languages, listed, np.ascontiguousarray(bits, np.float32))
 
 

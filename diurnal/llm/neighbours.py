@@ -12,6 +12,8 @@ other in the graph also have like inner products with a query.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,8 @@ SHARD, LINKS, QUERIES = 2_000, 24, 2_000
 ROUNDS, STILL = 8, 0.01
 #: Vectors a walk keeps in view, goes on from at once, and starts from.
 BEAM, STEP, STARTS = 64, 8, 32
+#: Links that count backwards too, as no other vector may link to an outlying one.
+BACK = 8
 #: Query rows whose scores a walk holds at once.
 WALK = 256
 
@@ -102,13 +106,36 @@ def neighbour_graph(vectors: DataFrame, links: int = LINKS, rounds: int = ROUNDS
     return graph.select("shard", "node", "near")
 
 
-def walk(queries: np.ndarray, space: np.ndarray, near: np.ndarray, beam: int = BEAM) -> np.ndarray:
-    """Greedy search of a graph by many queries at once.
+@dataclass(frozen=True)
+class Links:
+    """The rows each row is linked to: those of row i stand from ``start[i]`` on."""
+
+    start: np.ndarray
+    to: np.ndarray
+
+    @classmethod
+    def of(cls, near: list[np.ndarray]) -> Links:
+        """From lists of rows, nearest first."""
+        sizes = np.array([len(x) for x in near], np.int64)
+        source, to = np.repeat(np.arange(len(near)), sizes), np.concatenate([*near, np.empty(0, np.int64)]).astype(np.int64)
+        back = np.arange(len(to)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < BACK
+        source, to = np.divmod(np.unique(np.concatenate([source * len(near) + to, to[back] * len(near) + source[back]])), len(near))
+        return cls(np.searchsorted(source, np.arange(len(near) + 1)), to)
+
+    def from_rows(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each link of ``rows`` the place in ``rows`` and where it leads."""
+        sizes = self.start[rows + 1] - self.start[rows]
+        place = np.repeat(np.arange(len(rows)), sizes)
+        within = np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return place, self.to[self.start[rows[place]] + within]
+
+
+def walk(queries: np.ndarray, space: np.ndarray, links: Links, beam: int = BEAM) -> np.ndarray:
+    """Greedy search of a graph over the rows of ``space`` by many queries at once.
 
-    ``near`` has the rows that each row of ``space`` is linked to, padded with
-    the row itself. Returns the score of each query with each row it met, minus
-    infinity elsewhere. A walk ends when the best ``beam`` rows met have all
-    been gone on from.
+    Returns the score of each query with each row it met, minus infinity
+    elsewhere. A walk ends when the best ``beam`` rows met have all been gone
+    on from.
     """
     rows, beam = np.arange(len(queries))[:, None], min(beam, len(space))
     step = min(STEP, beam)
@@ -125,9 +152,8 @@ def walk(queries: np.ndarray, space: np.ndarray, near: np.ndarray, beam: int = B
             return score
         row, k = np.nonzero(open_)
         used[row, at[row, k]] = True
-        reached = near[at[row, k]]
-        row = np.repeat(row, near.shape[1])
-        flat = np.unique(row * len(space) + reached.ravel())
+        place, reached = links.from_rows(at[row, k])
+        flat = np.unique(row[place] * len(space) + reached)
         flat = flat[np.isinf(score.ravel()[flat])]
         row, node = np.divmod(flat, len(space))
         score[row, node] = np.einsum("ij,ij->i", queries[row], space[node])
@@ -140,14 +166,11 @@ def _found_in(queries: pa.Table, shard: pa.Table, count: int) -> pa.Table:
         return schema.empty_table()
     vectors, nodes = _matrix(shard), shard["node"].to_numpy()
     order = np.argsort(nodes)
-    lists = shard["near"].to_pylist()
-    near = np.repeat(np.arange(len(nodes))[:, None], max(1, max(map(len, lists))), axis=1)
-    for i, ids in enumerate(lists):
-        near[i, : len(ids)] = order[np.searchsorted(nodes, ids, sorter=order)]
+    links = Links.of([order[np.searchsorted(nodes, ids, sorter=order)] for ids in shard["near"].to_pylist()])
     asked, ids, space = _matrix(queries), queries["query_id"].to_numpy(), vectors.astype(np.float32)
     found, count = [], min(count, len(nodes))
     for i in range(0, len(asked), WALK):
-        score = walk(asked[i : i + WALK].astype(np.float32), space, near, max(BEAM, 2 * count))
+        score = walk(asked[i : i + WALK].astype(np.float32), space, links, max(BEAM, 2 * count))
         best = np.argpartition(-score, count - 1, axis=1)[:, :count]
         row, k = np.nonzero(np.isfinite(np.take_along_axis(score, best, axis=1)))
         node = best[row, k]

@@ -23,8 +23,8 @@ from .storage import stored, strings
 
 #: Labelled documents that the classifier is fitted on, on average.
 TRAINING_ROWS = 20_000
-#: Documents a sign must be in to count, and how telling it must be.
-LEAST_DOCUMENTS, LEAST_ODDS = 3, 2.0
+#: Documents a sign must be in to count, and how telling it must be, as log odds.
+LEAST_DOCUMENTS, LEAST_ODDS = 3, 3.0
 #: Signs a model holds at most.
 SIGNS = 50_000
 #: Beyond these log odds one document can't say more.
@@ -111,8 +111,16 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classi
     sizes = {r["good"]: r["count"] for r in first.groupBy("good").count().collect()}
     bad, good = (sizes.get(k, 0) + 1 for k in (0, 1))
     odds = F.log((F.col("good") + 0.3) / good) - F.log((F.col("bad") + 0.3) / bad)
-    telling = _sign_counts(first).filter(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS).withColumn("odds", odds)
-    telling = telling.filter(F.abs("odds") >= LEAST_ODDS).orderBy(F.desc(F.abs("odds")), "sign").limit(SIGNS)
+    counts = stored(_sign_counts(first).filter(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS), "signs")
+    share_bad = bad / (bad + good)
+
+    def surprise(n: str, share: float) -> Column:
+        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("bad") + F.col("good")) * share))).otherwise(0.0)
+
+    # So sure that among all signs about one passes by chance.
+    sure = surprise("bad", share_bad) + surprise("good", 1 - share_bad) >= math.log(max(2, counts.count()))
+    telling = counts.withColumn("odds", odds).filter((F.abs("odds") >= LEAST_ODDS) & sure)
+    telling = telling.orderBy(F.desc(F.abs("odds")), "sign").limit(SIGNS)
     raw = Classifier({r["sign"]: r["odds"] for r in telling.select("sign", "odds").collect()}, 0.0, 1.0)
     seen = second.select("good", evidence(second, raw).alias("evidence")).toPandas()
     slope, offset = _calibrated(seen["evidence"].to_numpy(float), seen["good"].to_numpy(float))

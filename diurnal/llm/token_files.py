@@ -100,19 +100,19 @@ class WordEncoder:
                 self.known, self.earlier = {}, self.known
             if len(self.pieces) > KNOWN_WORDS // 4:
                 self.pieces.clear()
-            for i, word in enumerate(words):
-                if ids[i] is None:
-                    if not word or word[0].isspace():
-                        return self._whole(text)
-                    core = word.rstrip(MARKS)
-                    if word in self.earlier:
-                        ids[i] = self.earlier[word]
-                    elif core.isalpha() and max(core) <= LAST_PLAIN:
-                        ids[i] = self._piece(f" {core}") + (self._piece(word[len(core) :]) if core != word else b"")
-                    else:
-                        ids[i] = self._part(f" {word}")
-                    if len(word) <= LONGEST_WORD:
-                        self.known[word] = ids[i]
+            for i in [i for i, found in enumerate(ids) if found is None]:
+                word = words[i]
+                if not word or word[0].isspace():
+                    return self._whole(text)
+                core = word.rstrip(MARKS)
+                if word in self.earlier:
+                    ids[i] = self.earlier[word]
+                elif core.isalpha() and max(core) <= LAST_PLAIN:
+                    ids[i] = self._piece(f" {core}") + (self._piece(word[len(core) :]) if core != word else b"")
+                else:
+                    ids[i] = self._part(f" {word}")
+                if len(word) <= LONGEST_WORD:
+                    self.known[word] = ids[i]
         return b"".join([self._part(first), *ids])
 
 
