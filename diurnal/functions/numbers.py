@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from ..spec import REPORT_PATTERN, SECTION_MEANS_PATTERN
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. NaN, Infinity, hex and type suffixes are not.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A number as the archive's producers write it: optional sign, digits with an
+# optional fraction (or a bare fraction) and an optional exponent, or the same
+# in hexadecimal with a binary exponent; then an optional type suffix, which
+# changes nothing. NaN and Infinity are not numbers.
+DECIMAL_NUMBER = (
+    r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?$"
+)
 # A 32-bit integer as text: optional sign, then digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -28,7 +33,7 @@ _MAX_DOUBLE = 1.7976931348623157e308
 
 
 def parse_decimal(text: Column) -> Column:
-    """DOUBLE of a decimal-number token; null when not a finite number."""
+    """DOUBLE of a number token; null when not a finite number."""
     value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
     return F.when(value.between(-_MAX_DOUBLE, _MAX_DOUBLE), value)
 

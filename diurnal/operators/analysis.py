@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import mean_or_fill, round2
@@ -238,3 +238,35 @@ def profile_trend(monthly_totals: DataFrame) -> DataFrame:
             c = f"s{s}_{MEASURE_CODES[m]}"
             cols.append(F.when(both, round2(F.col(c) - F.col(f"_p_{c}"))).alias(c))
     return joined.select(*KEY, *cols)
+
+
+def station_drift(monthly_totals: DataFrame) -> DataFrame:
+    """Yearly change of each station's monthly profile, per section and measure.
+
+    The slope is a least-squares fit over the years with a level of its own for
+    each calendar month, so neither seasons nor missing months pass for change.
+    Values without a valid reading and years that aren't four digits are left
+    out; the slope is null where no calendar month has values in two years.
+    ``rank`` orders stations by absolute slope within section and measure.
+    """
+    counts = {(s, m): f"s{s}_{m}_count" for s in SECTIONS for m in MEASURES}
+    profile = profile_from_totals(monthly_totals.filter(F.col("year").rlike("^[0-9]{4}$")), keep=list(counts.values()))
+    values = [
+        F.struct(
+            F.lit(s).alias("section"), F.lit(MEASURE_CODES[m]).alias("measure"),
+            F.when(F.col(n) > 0, F.col(f"s{s}_{MEASURE_CODES[m]}")).alias("value"),
+        )
+        for (s, m), n in counts.items()
+    ]
+    rows = profile.select("station", "month", F.col("year").cast("double").alias("year"), F.inline(F.array(*values))).filter("value is not null")
+    by_month = rows.groupBy("station", "section", "measure", "month").agg(
+        F.count("*").alias("n"), F.covar_pop("year", "value").alias("together"), F.var_pop("year").alias("spread")
+    )
+    fitted = by_month.groupBy("station", "section", "measure").agg(
+        F.sum("n").alias("months"), F.sum(F.col("n") * F.col("together")).alias("together"), F.sum(F.col("n") * F.col("spread")).alias("spread")
+    )
+    slope = F.when(F.col("spread") > 0, F.round(F.col("together") / F.col("spread"), 8) + 0.0)
+    steepest = Window.partitionBy("section", "measure").orderBy(F.abs("slope").desc_nulls_last())
+    return fitted.select("station", "section", "measure", "months", slope.alias("slope")).withColumn(
+        "rank", F.when(F.col("slope").isNotNull(), F.rank().over(steepest))
+    )

@@ -228,14 +228,20 @@ def _monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return profile_totals(_observations(spark, folder))
 
 
-def extract_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings of the accepted archive lines (unreadable ones left out)."""
-    return extract_lines(_lines(spark, folder), on_error="drop")
+def extract_observations(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed readings of the accepted archive lines; unreadable lines are
+    written to ``quarantine`` with file name, line number and reason."""
+    lines = _lines(spark, folder)
+    jobs.write_quarantine(lines, quarantine or fresh_path(spark, "quarantine"))
+    return extract_lines(lines, on_error="drop")
 
 
-def filter_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted archive lines, unchanged (unreadable ones left out)."""
-    return filter_lines(_lines(spark, folder).select("file_name", "line_no", "value"), on_error="drop")
+def filter_malformed(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted archive lines, unchanged; unreadable lines are written to
+    ``quarantine`` with file name, line number and reason."""
+    lines = _lines(spark, folder).select("file_name", "line_no", "value")
+    jobs.write_quarantine(lines, quarantine or fresh_path(spark, "quarantine"))
+    return filter_lines(lines, on_error="drop")
 
 
 def validate_reading_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
@@ -351,3 +357,8 @@ def dead_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
 def profile_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each station-month profile from the same month a year before."""
     return analysis.profile_trend(_monthly_totals(spark, folder))
+
+
+def station_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations ranked by how fast their monthly profile changes over the years."""
+    return analysis.station_drift(_monthly_totals(spark, folder))

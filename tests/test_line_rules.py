@@ -39,7 +39,9 @@ def status_of(spark, value):
         ("100 x 20060101_5 NaN 1 x x x x x x x 1", "unreadable"),
         ("100 x 20060101_5 Infinity 1 x x x x x x x 1", "unreadable"),
         ("100 x 20060101_5 1e999 1 x x x x x x x 1", "unreadable"),
-        ("100 x 20060101_5 12.5F 1 x x x x x x x 1", "unreadable"),
+        ("100 x 20060101_5 12.5F 0x1.8p3 x x x x x x x 1d", "accepted"),
+        ("100 x 20060101_5 12.5FF 1 x x x x x x x 1", "unreadable"),
+        ("100 x 20060101_5 0x18 1 x x x x x x x 1", "unreadable"),
         ("100 x 20060101_5 1O.2 1 x x x x x x x 1", "unreadable"),
         ("100 x 20060101_5 -- 1 x x x x x x x 1", "unreadable"),
         ("EOF", "dropped"),
