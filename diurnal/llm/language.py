@@ -25,8 +25,8 @@ UNKNOWN = "und"
 ORDER = 3
 #: Training rows per language, on average, and contexts kept per model.
 TRAINING_ROWS, CONTEXTS = 2_000, 8_000
-#: Bytes scored at once.
-BLOCK = 1 << 20
+#: Bytes scored at once, and contexts whose chances are worked out at once.
+BLOCK, CONTEXT_BLOCK = 1 << 20, 512
 #: What stands before the first byte of a text.
 PADDING = b" " * ORDER
 
@@ -99,23 +99,28 @@ def train(texts: DataFrame, contexts: int = CONTEXTS, rows: int = TRAINING_ROWS,
     listed = np.array([(0, 0), *sorted(kept)], np.int64)
     row_of = {(size, c): i for i, (size, c) in enumerate(listed.tolist())}
 
-    chance = np.empty((len(listed), len(languages), 256))
+    # Chances of following bytes, single precision as the model has them in the end.
+    chance = np.empty((len(listed), 256, len(languages)), np.float32)
     for size in range(ORDER + 1):
         rows_here = np.flatnonzero(listed[:, 0] == size)
         codes = listed[rows_here, 1]
         place_of = np.searchsorted(codes, context := gram >> 8 & (1 << 8 * size) - 1)
-        hit = (place_of < len(codes)) & (codes[np.minimum(place_of, len(codes) - 1)] == context) if len(codes) else np.zeros(len(gram), bool)
-        seen = np.zeros((len(codes), len(languages), 256))
-        np.add.at(seen, (place_of[hit], lang[hit], gram[hit] & 255), n[hit])
-        shorter = [row_of[size - 1, c & (1 << 8 * (size - 1)) - 1] for c in codes.tolist()] if size else []
-        below = chance[shorter] if size else np.full(seen.shape, 1 / 256)
-        kinds, sums = (seen > 0).sum(axis=2, keepdims=True), seen.sum(axis=2, keepdims=True)
-        left = np.where(seen > 0, 0, below)
-        reached = left / np.maximum(left.sum(axis=2, keepdims=True), 1e-300)
-        found = np.where(seen > 0, seen, kinds * reached) / np.maximum(sums + np.where(kinds < 256, kinds, 0), 1)
-        chance[rows_here] = np.where(kinds > 0, found, below)
-    bits = -np.log2(np.maximum(chance, 1e-30)).transpose(0, 2, 1).reshape(len(listed) * 256, len(languages))
-    return Model(languages, listed, np.ascontiguousarray(bits, np.float32))
+        place_of[(place_of == len(codes)) | (codes[np.minimum(place_of, len(codes) - 1)] != context if len(codes) else True)] = -1
+        for i in range(0, len(codes), CONTEXT_BLOCK):
+            some = codes[i : i + CONTEXT_BLOCK]
+            hit = (place_of >= i) & (place_of < i + len(some))
+            seen = np.zeros((len(some), 256, len(languages)))
+            np.add.at(seen, (place_of[hit] - i, gram[hit] & 255, lang[hit]), n[hit])
+            shorter = [row_of[size - 1, c & (1 << 8 * (size - 1)) - 1] for c in some.tolist()] if size else []
+            below = chance[shorter].astype(float) if size else np.full(seen.shape, 1 / 256)
+            kinds, sums = (seen > 0).sum(axis=1, keepdims=True), seen.sum(axis=1, keepdims=True)
+            left = np.where(seen > 0, 0, below)
+            reached = left / np.maximum(left.sum(axis=1, keepdims=True), 1e-300)
+            found = np.where(seen > 0, seen, kinds * reached) / np.maximum(sums + np.where(kinds < 256, kinds, 0), 1)
+            chance[rows_here[i : i + len(some)]] = np.where(kinds > 0, found, below)
+    bits = np.maximum(chance, np.float32(1e-30), out=chance).reshape(len(listed) * 256, len(languages))
+    np.negative(np.log2(bits, out=bits), out=bits)
+    return Model(languages, listed, bits)
 
 
 def code_lengths(text: bytes, model: Model, context_of: np.ndarray) -> np.ndarray:
