@@ -3,7 +3,7 @@
 from .numbers import (
     exact,
     format_pattern,
-    mean_or_fill,
+    mean,
     parse_decimal,
     parse_int32,
     report_text,
@@ -19,7 +19,7 @@ __all__ = [
     "format_pattern",
     "has_hour_piece",
     "hour_of",
-    "mean_or_fill",
+    "mean",
     "month_text",
     "parse_decimal",
     "parse_int32",

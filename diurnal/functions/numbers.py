@@ -24,11 +24,16 @@ DECIMAL_NUMBER = (
 # A 32-bit integer as text: optional sign, then digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# Exact sums: each value is held as a decimal with six places, wide enough
-# that no archive value overflows, then summed exactly.
+# Exact sums: a value that this type holds without loss is summed as a decimal;
+# a larger or finer one is summed as the double it is, beside the exact sum.
+EXACT_TYPE = "decimal(28,12)"
+# Section totals as a table: six decimal places.
 SUM_TYPE = "decimal(38,6)"
 TOTAL_TYPE = "decimal(28,6)"
 
+# From here on every double is a whole number.
+_WHOLE = float(2**53)
+
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -44,13 +49,15 @@ def parse_int32(text: Column) -> Column:
 
 
 def exact(value: Column) -> Column:
-    """A double as an exact decimal with six places, for order-free sums."""
-    return value.cast(SUM_TYPE)
+    """A double as a decimal for order-free sums; null where that would change it."""
+    found = value.try_cast(EXACT_TYPE)
+    return F.when(found.cast("double") == value, found)
 
 
-def mean_or_fill(total: Column, count: Column, fill: float = 0.0) -> Column:
-    """Exact sum as a double divided by the count; ``fill`` when the count is 0."""
-    return F.coalesce(F.try_divide(total.cast("double"), count.cast("double")), F.lit(fill))
+def mean(total: Column, rest: Column, count: Column) -> Column:
+    """Sum of the exact and the other values over the count; null when that is 0."""
+    both = F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+    return F.try_divide(both, count.cast("double"))
 
 
 def format_pattern(value: Column, pattern: str) -> Column:
@@ -60,7 +67,7 @@ def format_pattern(value: Column, pattern: str) -> Column:
 
 def round2(value: Column) -> Column:
     """Round to 2 decimals exactly as the archive's number format does."""
-    return format_pattern(value, SECTION_MEANS_PATTERN).cast("double")
+    return F.when(F.abs(value) < _WHOLE, format_pattern(value, SECTION_MEANS_PATTERN).cast("double")).otherwise(value)
 
 
 def stage_one_text(value: Column) -> Column:

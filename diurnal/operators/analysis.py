@@ -16,19 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import mean_or_fill, round2
+from ..functions.numbers import round2
 from ..functions.stamps import year_month_text
 from ..spec import FILL, KEY, MEASURE_CODES, MEASURES, MISSING_MARKERS, SECTIONS
-from .profile import profile_from_totals
-
-def total_columns() -> list[str]:
-    """Names of the wide-total columns (per section: rows, sums, counts)."""
-    cols = []
-    for s in SECTIONS:
-        cols.append(f"s{s}_n")
-        for m in MEASURES:
-            cols += [f"s{s}_{m}_sum", f"s{s}_{m}_count"]
-    return cols
+from .profile import mean_from_totals, mean_of, profile_from_totals, total_columns
 
 
 def rollup_totals(totals: DataFrame, keys: Sequence[str], extra=()) -> DataFrame:
@@ -39,16 +30,8 @@ def rollup_totals(totals: DataFrame, keys: Sequence[str], extra=()) -> DataFrame
 def hourly_profile(obs: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Rounded means per key and hour (every hour value its own slot) and
     the number of readings in the slot."""
-    aggs = [F.count(F.lit(1)).alias("readings")]
-    for m in MEASURES:
-        aggs += [F.sum(F.col(m).cast("decimal(38,6)")).alias(f"_{m}_sum"), F.count(m).alias(f"_{m}_count")]
-    agg = obs.groupBy(*keys, "hour").agg(*aggs)
-    return agg.select(
-        *keys,
-        "hour",
-        "readings",
-        *[round2(mean_or_fill(F.col(f"_{m}_sum"), F.col(f"_{m}_count"))).alias(f"avg_{m}") for m in MEASURES],
-    )
+    means = [F.coalesce(round2(mean_of(F.col(m))), F.lit(FILL)).alias(f"avg_{m}") for m in MEASURES]
+    return obs.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("readings"), *means)
 
 
 def network_profile(monthly_totals: DataFrame) -> DataFrame:
@@ -84,7 +67,7 @@ def profile_zero_flags(monthly_totals: DataFrame) -> DataFrame:
         for m in MEASURES:
             n = F.col(f"s{s}_n")
             cnt = F.col(f"s{s}_{m}_count")
-            value = F.when(n > 0, round2(mean_or_fill(F.col(f"s{s}_{m}_sum"), cnt))).otherwise(F.lit(FILL))
+            value = F.when(n > 0, mean_from_totals(s, m)).otherwise(F.lit(FILL))
             reason = F.when(n == 0, F.lit("no_lines")).when(cnt == 0, F.lit("no_valid")).otherwise(F.lit("zero_mean"))
             cells.append(
                 F.struct(

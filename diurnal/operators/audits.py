@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import tokenize
 from ..spec import LineStatus
-from .joins import broadcast_if_small
 from .lines import classify_lines
 
-# Most candidate keys broadcast to the exact phase; beyond it a shuffle join.
-MAX_BROADCAST_KEYS = 5_000_000
-
 
 def file_header_audit(lines: DataFrame) -> DataFrame:
     """Per file: its first line, whether that line would be a reading,
@@ -59,7 +55,6 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     candidates = (
         keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("_h1", "_h2")
     ).checkpoint(eager=True)
-    candidates = broadcast_if_small(candidates, MAX_BROADCAST_KEYS)
     dup = keyed.join(candidates, ["_h1", "_h2"], "left_semi")
     # Station and stamp are tokens of the text, so they can join the key
     # and every aggregate stays a fixed-width hash aggregation.
@@ -95,13 +90,11 @@ def duplicate_file_report(lines: DataFrame) -> DataFrame:
     pairs = ranked.filter((F.col("_size") > 1) & (F.col("file_name") != F.col("original"))).select(
         "file_name", "original", "landed", "original_landed"
     ).checkpoint(eager=True)
-    pairs_b = broadcast_if_small(pairs, MAX_BROADCAST_KEYS)
     # Exact check: every line of the copy equals the original's line.
-    copy_lines = lines.join(pairs_b.select("file_name", "original"), "file_name").select(
+    copy_lines = lines.join(pairs.select("file_name", "original"), "file_name").select(
         "file_name", "original", "line_no", F.col("value").alias("_v")
     )
-    originals = broadcast_if_small(pairs.select(F.col("original").alias("file_name")).distinct().checkpoint(eager=True),
-                                   MAX_BROADCAST_KEYS)
+    originals = pairs.select(F.col("original").alias("file_name")).distinct()
     orig_lines = lines.join(originals, "file_name", "left_semi").select(
         F.col("file_name").alias("original"), "line_no", F.col("value").alias("_o")
     )

@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import TOTAL_TYPE, exact, mean_or_fill, round2
+from ..functions.numbers import SUM_TYPE, TOTAL_TYPE, exact, mean, round2
 from ..spec import FILL, KEY, MEASURE_CODES, MEASURES, PROFILE_COLUMNS, SECTIONS
 
 
@@ -34,15 +34,23 @@ def section_totals(obs: DataFrame, keys: Sequence[str] = KEY, section: str = "se
     """
     aggs = []
     for m in MEASURES:
-        aggs.append(F.coalesce(F.sum(exact(F.col(m))), F.lit(0)).cast(TOTAL_TYPE).alias(f"{m}_sum"))
+        aggs.append(F.coalesce(F.sum(F.col(m).cast(SUM_TYPE)), F.lit(0)).cast(TOTAL_TYPE).alias(f"{m}_sum"))
         aggs.append(F.count(m).alias(f"{m}_count"))
     return obs.groupBy(*keys, section).agg(*aggs)
 
 
-def section_means(totals: DataFrame, keys: Sequence[str] = KEY, fill: float = FILL) -> DataFrame:
-    """Unrounded mean of each measure: sum / count, ``fill`` when the count is 0."""
-    means = [mean_or_fill(F.col(f"{m}_sum"), F.col(f"{m}_count"), fill).alias(f"avg_{m}") for m in MEASURES]
-    return totals.select(*keys, "section", *means)
+def mean_of(values: Column) -> Column:
+    """Aggregate: the mean of doubles of any size, exact sums where a decimal
+    holds the value; null without values."""
+    found = exact(values)
+    return mean(F.sum(found), F.sum(F.when(found.isNull(), values)), F.count(values))
+
+
+def section_means(obs: DataFrame, keys: Sequence[str] = KEY, fill: float = FILL) -> DataFrame:
+    """Unrounded mean of each measure per key and section of the readings
+    ``obs`` (as for :func:`section_totals`), ``fill`` without a valid value."""
+    means = [F.coalesce(mean_of(F.col(m)), F.lit(fill)).alias(f"avg_{m}") for m in MEASURES]
+    return obs.groupBy(*keys, "section").agg(*means)
 
 
 def round_means(means: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def round_means(means: DataFrame) -> DataFrame:
 
 def rounded_section_means(obs: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Stage one: rounded section means per key and section (one shuffle)."""
-    return round_means(section_means(section_totals(obs, keys), keys))
+    return round_means(section_means(obs, keys))
 
 
 def _n(s: int) -> str:
@@ -63,23 +71,40 @@ def _sum(s: int, m: str) -> str:
     return f"s{s}_{m}_sum"
 
 
+def _rest(s: int, m: str) -> str:
+    return f"s{s}_{m}_rest"
+
+
 def _count(s: int, m: str) -> str:
     return f"s{s}_{m}_count"
 
 
+def total_columns() -> list[str]:
+    """Names of the wide-total columns: per section rows, sums and counts."""
+    return [c for s in SECTIONS for c in (_n(s), *(of(s, m) for m in MEASURES for of in (_sum, _rest, _count)))]
+
+
+def mean_from_totals(s: int, m: str, fill: float = FILL) -> Column:
+    """The rounded mean of a section's measure, ``fill`` without a valid value."""
+    return round2(F.coalesce(mean(F.col(_sum(s, m)), F.col(_rest(s, m)), F.col(_count(s, m))), F.lit(fill)))
+
+
 def profile_totals(
     obs: DataFrame, keys: Sequence[str] = KEY, section: str = "section", extra: Sequence = ()
 ) -> DataFrame:
     """Wide totals per key: for each section, the number of readings
-    ``sN_n`` and, per measure, the exact sum and valid count (then the
-    aggregate columns in ``extra``)."""
+    ``sN_n`` and, per measure, the exact sum, the sum of the values too large
+    or fine for it, and the valid count (then the aggregate columns in ``extra``)."""
     sec = F.col(section)
+    obs = obs.withColumns({f"_exact_{m}": exact(F.col(m)) for m in MEASURES})
     aggs = []
     for s in SECTIONS:
         in_s = sec == s
         aggs.append(F.count(F.when(in_s, F.lit(1))).alias(_n(s)))
         for m in MEASURES:
-            aggs.append(F.sum(F.when(in_s, exact(F.col(m)))).alias(_sum(s, m)))
+            found = F.col(f"_exact_{m}")
+            aggs.append(F.sum(F.when(in_s, found)).alias(_sum(s, m)))
+            aggs.append(F.sum(F.when(in_s & found.isNull(), F.col(m))).alias(_rest(s, m)))
             aggs.append(F.count(F.when(in_s, F.col(m))).alias(_count(s, m)))
     return obs.groupBy(*keys).agg(*aggs, *extra)
 
@@ -93,8 +118,7 @@ def profile_from_totals(
     cols = []
     for s in SECTIONS:
         for m in MEASURES:
-            mean = round2(mean_or_fill(F.col(_sum(s, m)), F.col(_count(s, m)), fill))
-            cols.append(F.when(F.col(_n(s)) > 0, mean).otherwise(F.lit(fill)).alias(f"s{s}_{MEASURE_CODES[m]}"))
+            cols.append(F.when(F.col(_n(s)) > 0, mean_from_totals(s, m, fill)).otherwise(F.lit(fill)).alias(f"s{s}_{MEASURE_CODES[m]}"))
     return totals.select(*keys, *keep, *cols)
 
 
@@ -105,7 +129,7 @@ def sections_from_totals(totals: DataFrame, keys: Sequence[str] = KEY, fill: flo
     for s in SECTIONS:
         fields = [F.lit(s).alias("section"), F.col(_n(s)).alias("n")]
         for m in MEASURES:
-            fields.append(round2(mean_or_fill(F.col(_sum(s, m)), F.col(_count(s, m)), fill)).alias(f"avg_{m}"))
+            fields.append(mean_from_totals(s, m, fill).alias(f"avg_{m}"))
         rows.append(F.struct(*fields))
     return (
         totals.select(*keys, F.inline(F.array(*rows)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analysis, audits
+from ..operators import analysis, audits, station_reports, surroundings
 from ..operators.lines import (
     classify_lines,
     extract_observations as extract_lines,
@@ -83,12 +83,12 @@ def section_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_means(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded section means of the feed."""
-    return means_of(totals_of(section_readings(tables.readings(spark, folder))))
+    return means_of(section_readings(tables.readings(spark, folder)))
 
 
 def round_means(spark: SparkSession, folder: str) -> DataFrame:
     """Section means of the feed rounded as the archive's format rounds."""
-    return round_section_means(means_of(totals_of(section_readings(tables.readings(spark, folder)))))
+    return round_section_means(means_of(section_readings(tables.readings(spark, folder))))
 
 
 def section_means_from_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -362,3 +362,32 @@ def profile_trend(spark: SparkSession, folder: str) -> DataFrame:
 def station_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stations ranked by how fast their monthly profile changes over the years."""
     return analysis.station_drift(_monthly_totals(spark, folder))
+
+
+def monthly_climate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily high and low per station-month, and its extremes with their days."""
+    return station_reports.monthly_climate(mask(_accepted(spark, folder)))
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of a station longer than a day, where archive files may be missing."""
+    return station_reports.reporting_gaps(_accepted(spark, folder))
+
+
+def archive_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station-month: hours only in the archive or the feed, and where they disagree."""
+    feed = time_parts(latest_versions(tables.readings(spark, folder)), keep=["station", "stamp", "temperature", "dew_point", "wind_speed"])
+    return station_reports.reconcile(mask(_accepted(spark, folder)), mask(feed))
+
+
+def geographic_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other stations, by location, of every station with readings."""
+    reporting = _accepted(spark, folder).select("station").distinct()
+    return surroundings.nearest_stations(tables.stations(spark, folder).join(reporting, "station", "left_semi"))
+
+
+def neighbor_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each monthly profile value departs from the nearest stations' values."""
+    totals = _monthly_totals(spark, folder).checkpoint()
+    known = tables.stations(spark, folder).join(totals.select("station").distinct(), "station", "left_semi")
+    return surroundings.departures(surroundings.profile_values(totals), surroundings.nearest_stations(known))

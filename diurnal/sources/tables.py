@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables this library reads: raw archive lines, the typed reading feed and
-# kept stage-one text.
+# Tables this library reads: raw archive lines, the typed reading feed, kept
+# stage-one text and the station register.
 READING_LINES = "reading_lines"
 READINGS = "readings"
 SECTION_LINES = "section_lines"
+STATIONS = "stations"
 
 
 def spread(df: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
@@ -48,3 +49,8 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 def section_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stage-one text lines: file_name, line_no, value."""
     return read_table(spark, folder, SECTION_LINES)
+
+
+def stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Station register: station, name, latitude, longitude, elevation."""
+    return read_table(spark, folder, STATIONS)
