@@ -15,7 +15,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,9 @@ COPIED, PARAPHRASED = 0.8, 0.5
 LEAST_WORDS = 5
 #: Benchmark passages searched for in one pass over the documents.
 PASSAGES_AT_ONCE = 10_000
+#: Pieces of text whose term ids a task remembers.
+PIECES_KEPT = 500_000
+NO_TERM = (-1).to_bytes(4, "little", signed=True)
 WORD = re.compile(r"\w+")
 FOUND = "array<struct<item_id:bigint,start:bigint,cosine:double,share:double,answer:boolean>>"
 
@@ -44,6 +46,27 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+class WordIds(dict):
+    """The term ids of a text's words, -1 for words that aren't terms.
+
+    Texts are split at white space, which is never part of a word, and the ids
+    of each piece are kept as bytes, so that a word seen before costs a lookup.
+    """
+
+    def __init__(self, terms: dict[str, int]):
+        super().__init__()
+        self.terms = {term: i.to_bytes(4, "little") for term, i in terms.items()}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= PIECES_KEPT:
+            self.clear()
+        self[piece] = found = b"".join([self.terms.get(w, NO_TERM) for w in WORD.findall(piece)])
+        return found
+
+    def of(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<i4")
+
+
 def common_words(a: list[str], b: list[str]) -> int:
     """Length of the longest common subsequence, a bit of a number per word of ``a``."""
     at: dict[str, int] = {}
@@ -68,16 +91,17 @@ class Item:
 
 @dataclass(frozen=True)
 class Index:
-    """Benchmark passages in latent space. The last of ``weights`` is for words
-    that no item has; ``squares`` has the weights' squares, a zero before the last."""
+    """Benchmark passages in latent space. ``squares`` has the squares of the terms'
+    weights, then a zero for padding and the square for words that no item has.
+    ``passage_shares`` has the share of each passage's weight in each of its terms."""
 
     items: list[Item]
     terms: dict[str, int]
-    weights: np.ndarray
     squares: np.ndarray
     places: np.ndarray
     passages: np.ndarray
     passage_terms: np.ndarray
+    passage_shares: np.ndarray
     passage_item: np.ndarray
     passage_start: np.ndarray
 
@@ -94,21 +118,25 @@ def _items(rows: list, answer: str | None) -> list[Item]:
     return found
 
 
-def document_frequencies(docs: DataFrame, terms: set[str], text: str = "text") -> tuple[dict[str, int], int]:
-    """In how many rows of ``docs`` each of the terms is, and the number of rows."""
+def document_frequencies(docs: DataFrame, terms: dict[str, int], text: str = "text") -> tuple[np.ndarray, int]:
+    """In how many rows of ``docs`` each term (numbered from 0) is, and the number of rows."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, rows = Counter(), 0
+        ids, found, rows = WordIds(shared.value), np.zeros(len(shared.value) + 1, np.int64), 0
         for batch in batches:
             rows += batch.num_rows
             for text in strings(batch.column("text")):
-                found.update(shared.value & set(words_of(text)))
-        yield pa.record_batch({"term": pa.array([*found, None], pa.string()), "n": pa.array([*found.values(), rows], pa.int64())})
+                found[ids.of(text)] += 1  # once for each id, however often it is there
+        found[-1] = rows
+        term = np.flatnonzero(found)
+        yield pa.record_batch({"term": pa.array(term, pa.int64()), "n": pa.array(found[term], pa.int64())})
 
-    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "term string, n bigint").groupBy("term").agg(F.sum("n"))
-    found = dict(counts.collect())
-    return found, found.pop(None, 0)
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n"))
+    found = np.zeros(len(terms) + 1, np.int64)
+    for term, n in counts.collect():
+        found[term] = n
+    return found[:-1], int(found[-1])
 
 
 def _times(matrix: DataFrame, factor: DataFrame, by: str, to: str, size: int) -> DataFrame:
@@ -181,8 +209,8 @@ def build_index(docs: DataFrame, items: list[Item], text: str = "text") -> Index
     """The index of some benchmark items, with statistics of all ``docs``."""
     spark = docs.sparkSession
     terms = {term: i for i, term in enumerate(sorted({w for item in items for w in item.words}))}
-    counts, rows = document_frequencies(docs, set(terms), text)
-    weights = np.log((rows + 1) / (np.array([*(counts.get(t, 0) for t in terms), 0]) + 1)) + 1
+    counts, rows = document_frequencies(docs, terms, text)
+    weights = np.log((rows + 1) / (np.append(counts, 0) + 1)) + 1
     cut = [
         (n, start) for n, item in enumerate(items)
         for start in sorted({*range(0, len(item.words) - PASSAGE_WORDS, PASSAGE_WORDS // 2), max(0, len(item.words) - PASSAGE_WORDS)})
@@ -195,16 +223,17 @@ def build_index(docs: DataFrame, items: list[Item], text: str = "text") -> Index
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
     listed = np.array([found + [-1] * (PASSAGE_WORDS - len(found)) for found in ids])
     squares = np.insert(weights**2, len(terms), 0.0)
-    return Index(items, terms, weights, squares, places, passages, listed, np.array([n for n, _ in cut]), np.array([start for _, start in cut]))
+    shares = np.where(listed < 0, 0, squares[listed])
+    shares /= shares.sum(axis=1, keepdims=True)
+    return Index(items, terms, squares, places, passages, listed, shares, np.array([n for n, _ in cut]), np.array([start for _, start in cut]))
 
 
-def _shared_weight(runs: np.ndarray, passages: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For pairs of runs and passages the share of the passage's weight in the run."""
-    weight = np.where(passages < 0, 0, weights[passages] ** 2)
-    in_run = np.zeros(passages.shape, bool)
-    for column in runs.T:
-        in_run |= passages == column[:, None]
-    return (weight * in_run).sum(axis=1) / weight.sum(axis=1)
+def _shared_weight(run_ids: np.ndarray, row: np.ndarray, passage: np.ndarray, index: Index) -> np.ndarray:
+    """For pairs of a run (a row of ``run_ids``) and a passage the share of the
+    passage's weight in the run."""
+    present = np.zeros((len(run_ids), len(index.terms) + 1), bool)
+    present[np.arange(len(run_ids))[:, None], run_ids] = True
+    return np.einsum("ij,ij->i", present[row[:, None], index.passage_terms[passage]], index.passage_shares[passage])
 
 
 def _confirmed(words: list[str], start: int, item: Item) -> tuple[float, bool] | None:
@@ -219,12 +248,11 @@ def _confirmed(words: list[str], start: int, item: Item) -> tuple[float, bool] |
     return (share, answer) if share >= COPIED or answer else None
 
 
-def find_items(text: str, index: Index) -> list[tuple[int, int, float, float, bool]]:
+def find_items(text: str, index: Index, word_ids: WordIds) -> list[tuple[int, int, float, float, bool]]:
     """The items in a text, each once: item_id, first word, cosine, share, answer."""
-    words = words_of(text)
-    ids = np.fromiter(map(index.terms.get, words, repeat(-1)), np.int64, len(words))
+    words, ids = None, word_ids.of(text)
     if len(ids) < PASSAGE_WORDS:  # padding weighs nothing
-        ids = np.concatenate([ids, np.full(PASSAGE_WORDS - len(ids), -2)])
+        ids = np.concatenate([ids, np.full(PASSAGE_WORDS - len(ids), -2, np.int32)])
     squares = index.squares[ids]
     total, known = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, squares * (ids >= 0)))
     total, known = (x[PASSAGE_WORDS:] - x[:-PASSAGE_WORDS] for x in (total, known))
@@ -236,7 +264,7 @@ def find_items(text: str, index: Index) -> list[tuple[int, int, float, float, bo
         runs = index.places[run_ids].sum(axis=1)
         cosine = runs @ index.passages.T / np.maximum(np.linalg.norm(runs, axis=1, keepdims=True), 1e-12)
         row, passage = np.nonzero(cosine >= NEAR)
-        near = _shared_weight(run_ids[row], index.passage_terms[passage], index.weights) >= SHARED
+        near = _shared_weight(run_ids, row, passage, index) >= SHARED
         row, passage = row[near], passage[near]
         tried = set()
         for k in np.argsort(-cosine[row, passage], kind="stable").tolist():
@@ -244,6 +272,7 @@ def find_items(text: str, index: Index) -> list[tuple[int, int, float, float, bo
             if n in found or (n, begins) in tried:
                 continue
             tried.add((n, begins))
+            words = words or words_of(text)
             if checked := _confirmed(words, begins, index.items[n]):
                 found[n] = (index.items[n].item_id, max(0, begins), min(1.0, float(cosine[row[k], passage[k]])), *checked)
     return [found[n] for n in sorted(found)]
@@ -279,8 +308,9 @@ def _search(docs: DataFrame, index: Index, text: str) -> Column:
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
         kind = pa.list_(pa.struct(list(zip(names, kinds, strict=True))))
+        ids = WordIds(shared.value.terms)
         for column in columns:
-            found = [[dict(zip(names, x, strict=True)) for x in find_items(t, shared.value)] for t in strings(column)]
+            found = [[dict(zip(names, x, strict=True)) for x in find_items(t, shared.value, ids)] for t in strings(column)]
             yield pa.array(found, kind)
 
     return search(docs[text])
