@@ -60,7 +60,8 @@ class WordIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= PIECES_KEPT:
             self.clear()
-        self[piece] = found = b"".join([self.terms.get(w, NO_TERM) for w in WORD.findall(piece)])
+        words = [piece] if piece.isalnum() else WORD.findall(piece)
+        self[piece] = found = b"".join([self.terms.get(w, NO_TERM) for w in words])
         return found
 
     def of(self, text: str) -> np.ndarray:
