@@ -157,3 +157,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.found.lang for r in docs.select(language.identify(docs, untrained).alias("found")).collect()} == {"und"}
     # Every context's chances add up to one.
     assert np.allclose(np.exp2(-model.bits.astype(float)).reshape(-1, 256, 3).sum(axis=1), 1, atol=1e-3)
+
+
+def test_components_of_chains_rings_and_odd_links(spark):
+    chain = [(i, i + 1) for i in range(0, 99)]
+    ring = [(200 + i, 200 + (i + 7) % 50) for i in range(50)]
+    odd = [(300, 300), (None, 301), (302, None), (5, 4), (5, 4)]
+    df = spark.createDataFrame(chain[::2] + ring + odd + chain[1::2], "a bigint, b bigint").repartition(5)
+    found = components.connected_components(df).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(100)] + [(200 + i, 200) for i in range(50)]
+    assert components.connected_components(df.limit(0)).count() == 0
+    assert sorted(components.stars([("c", "b"), ("d", "c"), ("a", "d")])) == [("b", "a"), ("c", "a"), ("d", "a")]
