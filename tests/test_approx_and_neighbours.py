@@ -70,13 +70,24 @@ def test_nearest_matches_brute_force_with_ties_and_small_months(spark):
     rnd = random.Random(7)
     rows = []
     for month in ("01", "02", "03"):
-        n = {"01": 40, "02": 3, "03": 1}[month]
+        n = {"01": 400, "02": 3, "03": 1}[month]
         for i in range(n):
             vec = [float(rnd.choice([0, 1, 2, 5])) for _ in PROFILE_COLUMNS]
             rows.append((f"S{i:03d}", "2021", month, *vec))
     rows.append(("S999", "2021", "01", *rows[0][3:]))  # an exact twin of another station
     df = spark.createDataFrame(rows, PROFILE_SCHEMA)
-    got = sorted(tuple(r) for r in nearest_profiles(df, bin_width=0.5).collect())
+    got = sorted(tuple(r) for r in nearest_profiles(df).collect())
     want = brute_force(rows)
     assert [g[:5] for g in got] == [w[:5] for w in want]
     assert all(abs(g[5] - w[5]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_nearest_with_a_profile_far_off_from_all_others(spark):
+    rows = [(f"S{i:03d}", "2021", "01", *[float(i)] * len(PROFILE_COLUMNS)) for i in range(200)]
+    rows.append(("FAR", "2021", "01", *[1e10] * len(PROFILE_COLUMNS)))
+    found = {}
+    for r in nearest_profiles(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect():
+        found.setdefault(r.station, {})[r["rank"]] = r.neighbor
+    assert len(found) == 201 and all(sorted(ranks) == [1, 2, 3] for ranks in found.values())
+    assert list(found["FAR"][i] for i in (1, 2, 3)) == ["S199", "S198", "S197"]
+    assert {found["S100"][1], found["S100"][2]} == {"S099", "S101"}
