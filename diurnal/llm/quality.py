@@ -31,14 +31,16 @@ SIGNS = 50_000
 MOST_ODDS = 12.0
 #: The posterior from which a document is kept.
 KEPT = 0.5
+#: What a sign that is a whole word begins with.
+WORD = "="
 
 
 def signs(text: str) -> set[str]:
-    """What the classifier sees of a whole text: how its words begin and end,
-    and what share of them repeats the word before."""
+    """What the classifier sees of a whole text: its words, how they begin and
+    end, and what share of them repeats the word before."""
     words = text.lower().split()
     distinct = set(words)
-    found = {f"^{w[:5]}" for w in distinct} | {f"{w[-3:]}$" for w in distinct}
+    found = {f"^{w[:5]}" for w in distinct} | {f"${w[-3:]}" for w in distinct} | {WORD + w for w in distinct}
     if len(words) > 1:
         repeats = sum(a == b for a, b in zip(words, words[1:], strict=False)) / (len(words) - 1)
         if repeats:
@@ -48,16 +50,16 @@ def signs(text: str) -> set[str]:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Log odds of a document being good: ``base`` plus those of its signs, as
-    calibrated by ``scale``."""
+    """Log odds of a document being good: ``base``, those of all documents, plus
+    ``plain``, what a text without any sign adds, plus those of its signs."""
 
     weights: dict[str, float]
-    base: float
-    scale: float
+    base: float = 0.0
+    plain: float = 0.0
 
     def evidence(self, text: str) -> float:
         """How much more likely the text is if it is good, as a logarithm."""
-        return sum(self.weights[s] for s in signs(text) & self.weights.keys())
+        return self.plain + sum(self.weights[s] for s in signs(text) & self.weights.keys())
 
 
 def _sign_counts(labelled: DataFrame) -> DataFrame:
@@ -76,20 +78,46 @@ def _sign_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
 
 
-def _calibrated(evidence: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on the evidence, with a weak
-    pull of the slope towards 1."""
-    slope, offset = 1.0, math.log((good.sum() + 1) / (len(good) - good.sum() + 1))
+def _calibrated(evidence: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset of a logistic regression on the columns of evidence,
+    with a weak pull of the slopes towards 1."""
+    size = evidence.shape[1]
     x = np.column_stack([evidence, np.ones(len(evidence))])
+    aim, pull = np.append(np.ones(size), 0.0), np.append(np.ones(size), 0.01)
+    found = np.append(np.ones(size), math.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(slope * evidence + offset, -30, 30)))
-        gradient = x.T @ (good - chance) - [slope - 1, 0.01 * offset]
-        curvature = x.T * (chance * (1 - chance)) @ x + np.diag([1, 0.01])
+        chance = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
+        gradient = x.T @ (good - chance) - pull * (found - aim)
+        curvature = x.T * (chance * (1 - chance)) @ x + np.diag(pull)
         step = np.linalg.solve(curvature, gradient)
-        slope, offset = slope + np.clip(step[0], -1, 1), offset + np.clip(step[1], -1, 1)
+        found = found + np.clip(step, -1, 1)
         if np.abs(step).max() < 1e-6:
             break
-    return float(max(slope, 0.05)), float(offset)
+    return np.maximum(found[:-1], 0.05), float(found[-1])
+
+
+def _telling(counts: DataFrame, bad: int, good: int) -> dict[str, float]:
+    """The log odds of the signs that tell good from bad, from ``counts`` over
+    so many bad and good documents."""
+    bad, good = bad + 1, good + 1
+    odds = F.log((F.col("good") + 0.3) / good) - F.log((F.col("bad") + 0.3) / bad)
+    counts = counts.filter(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS)
+    share_bad = bad / (bad + good)
+
+    def surprise(n: str, share: float) -> Column:
+        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("bad") + F.col("good")) * share))).otherwise(0.0)
+
+    # So sure that among all signs about one passes by chance.
+    sure = surprise("bad", share_bad) + surprise("good", 1 - share_bad) >= math.log(max(2, counts.count()))
+    telling = counts.withColumn("odds", odds).filter((F.abs("odds") >= LEAST_ODDS) & sure)
+    telling = telling.orderBy(F.desc(F.abs("odds")), "sign").limit(SIGNS)
+    return {r["sign"]: r["odds"] for r in telling.select("sign", "odds").collect()}
+
+
+def _parted(weights: dict[str, float]) -> tuple[dict[str, float], dict[str, float]]:
+    """The weights of other signs and those of whole words."""
+    words = {s: w for s, w in weights.items() if s.startswith(WORD)}
+    return {s: w for s, w in weights.items() if s not in words}, words
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
@@ -97,9 +125,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classi
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``good`` (boolean); labels that are null or for unknown documents are
-    passed over. The sample is chosen by a hash of ``doc_id``: half of it gives
-    the signs and their odds, the other half calibrates them. Without labels
-    every document is as good as any other.
+    passed over. The sample is chosen by a hash of ``doc_id``. All of it gives
+    the signs and their odds. For the calibration each half is weighed by the
+    signs of the other, as a text's own label makes its signs look surer; whole
+    words, of which more are telling by chance, are calibrated on their own.
+    Without labels every document is as good as any other.
     """
     known = labels.filter("doc_id is not null and good is not null").select("doc_id", F.col("good").cast("int").alias("good"))
     share = min(1.0, rows / max(1, known.count()))
@@ -107,24 +137,22 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classi
     # Bounded by ``rows``, so small enough to send to every task.
     known = F.broadcast(known.filter(place < share).withColumn("half", F.crc32(F.col("doc_id").cast("string")) % 2))
     sample = stored(docs.select("doc_id", "text").join(known, "doc_id"), "labelled-documents")
-    first, second = sample.filter("half = 0"), sample.filter("half = 1")
-    sizes = {r["good"]: r["count"] for r in first.groupBy("good").count().collect()}
-    bad, good = (sizes.get(k, 0) + 1 for k in (0, 1))
-    odds = F.log((F.col("good") + 0.3) / good) - F.log((F.col("bad") + 0.3) / bad)
-    counts = stored(_sign_counts(first).filter(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS), "signs")
-    share_bad = bad / (bad + good)
-
-    def surprise(n: str, share: float) -> Column:
-        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("bad") + F.col("good")) * share))).otherwise(0.0)
-
-    # So sure that among all signs about one passes by chance.
-    sure = surprise("bad", share_bad) + surprise("good", 1 - share_bad) >= math.log(max(2, counts.count()))
-    telling = counts.withColumn("odds", odds).filter((F.abs("odds") >= LEAST_ODDS) & sure)
-    telling = telling.orderBy(F.desc(F.abs("odds")), "sign").limit(SIGNS)
-    raw = Classifier({r["sign"]: r["odds"] for r in telling.select("sign", "odds").collect()}, 0.0, 1.0)
-    seen = second.select("good", evidence(second, raw).alias("evidence")).toPandas()
-    slope, offset = _calibrated(seen["evidence"].to_numpy(float), seen["good"].to_numpy(float))
-    return Classifier(raw.weights, offset, slope)
+    halves = [sample.filter(F.col("half") == half) for half in (0, 1)]
+    sizes = {(r["half"], r["good"]): r["count"] for r in sample.groupBy("half", "good").count().collect()}
+    sizes = [[sizes.get((half, good), 0) for good in (0, 1)] for half in (0, 1)]
+    counts = [stored(_sign_counts(half), "signs") for half in halves]
+    seen = []
+    for half, other in ((0, 1), (1, 0)):
+        parts, words = _parted(_telling(counts[other], *sizes[other]))
+        columns = [evidence(halves[half], Classifier(w)).alias(n) for n, w in (("parts", parts), ("words", words))]
+        seen.append(halves[half].select("good", *columns).toPandas().to_numpy(float))
+    seen = np.concatenate(seen)
+    slopes, offset = _calibrated(seen[:, 1:], seen[:, 0])
+    bad, good = (sizes[0][k] + sizes[1][k] for k in (0, 1))
+    both = counts[0].unionByName(counts[1]).groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    found = _parted(_telling(stored(both, "signs"), bad, good))
+    base = math.log((good + 1) / (bad + 1))
+    return Classifier({s: w * float(k) for part, k in zip(found, slopes, strict=True) for s, w in part.items()}, base, offset - base)
 
 
 def evidence(docs: DataFrame, model: Classifier, text: str = "text") -> Column:
@@ -189,7 +217,8 @@ def quality(docs: DataFrame, model: Classifier, site: Column, section: Column, t
     chance that the document is good. An existing column of that name is
     replaced. A null or empty text adds no evidence, so its section decides.
     """
-    own = F.greatest(F.lit(-MOST_ODDS), F.least(F.lit(MOST_ODDS), evidence(docs, model, text) * model.scale))
+    own = F.greatest(F.lit(-MOST_ODDS), F.least(F.lit(MOST_ODDS), evidence(docs, model, text)))
+    own = F.when(F.length(text) > 0, own).otherwise(0.0)
     scored = docs.select(site.alias("site"), section.alias("section"), own.alias("own"))
     chance = 1 / (1 + F.exp(-(F.col("own") + model.base)))
     shares = stored(site_shares(scored.select("site", "section", chance.alias("chance"))), "site-shares")

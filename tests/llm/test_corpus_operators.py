@@ -33,6 +33,21 @@ def test_quality_keeps_good_documents_of_sparse_sites(spark):
     assert quality.quality(docs.limit(0), unlabelled, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_quality_tells_words_of_one_stem_apart(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i in range(600):
+        bad = i % 4 == 0
+        # Made-up words: the poor texts' one begins and ends like harmless ones.
+        text = f"{_words(rnd, 60)} {'stemmonger' if bad else rnd.choice(['stemmer harmonger', 'harmonger stemming'])}"
+        rows.append((i, text, f"site{i % 5}", "en", not bad))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, good boolean")
+    model = quality.fit(docs, docs.select("doc_id", "good").filter("doc_id < 400"))
+    found = quality.quality(docs.drop("good"), model, F.col("source"), F.col("lang")).collect()
+    kept = {r.doc_id for r in found if r.quality.posterior >= quality.KEPT}
+    assert kept == {i for i, *_, good in rows if good}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rnd = random.Random(6)
     for _ in range(200):
