@@ -1,7 +1,8 @@
 """Main text of web pages, by comparing each page with its nearest neighbour.
 
 Within a host, pages stand in order of their URL path, and each is compared with
-the neighbour whose path it shares more of. Their text lines are aligned by
+the neighbour whose path it shares more of. Copies of a page without an article
+element are passed over, as they would leave nothing of it. Their text lines are aligned by
 longest common subsequence: a line both pages have, outside an element marked as
 the article, belongs to the site and is deleted. Elements that say what they are
 (menus, footers, forms, adverts) are left out before, as their text can differ
@@ -13,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from os.path import commonprefix
 
@@ -161,6 +162,23 @@ def _nearest(page: Page, before: Page | None, after: Page | None) -> Page | None
     return max(same, key=lambda other: len(commonprefix([page.path, other.path])), default=None)
 
 
+def _copies(a: Page, b: Page) -> bool:
+    """Whether both have the same lines, none of them in an article."""
+    return a.host == b.host and a.lines == b.lines and not any(line.article for line in a.lines)
+
+
+def _with_neighbours(pages: Iterator[Page]) -> Iterator[tuple[Page, Page | None, Page | None]]:
+    """Each page with those before and after it that aren't copies of it."""
+    before, same = None, []
+    for after in chain(pages, [None]):
+        if same and after and _copies(same[0], after):
+            same.append(replace(after, lines=same[0].lines))  # one list for all copies
+            continue
+        for page in same:
+            yield page, before, after
+        before, same = same[-1] if same else None, [after]
+
+
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``key``, ``url`` and ``text`` of every page.
 
@@ -185,15 +203,15 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                 yield Page(row["key"], row["url"], row["host"], row["path"], text_lines(row["html"] or ""))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, now, done = None, None, []
-        for after in chain(read(batches), [None]):
-            if now:
+        done = []
+        for page in chain(_with_neighbours(read(batches)), [None]):
+            if page:
+                now, before, after = page
                 done.append((now.page_id, now.url, main_text(now, _nearest(now, before, after))))
-            if len(done) == 256 or after is None and done:
+            if len(done) == 256 or page is None and done:
                 ids, urls, texts = zip(*done, strict=True)
                 yield pa.record_batch({"key": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string()), "text": pa.array(texts, pa.string())})
                 done = []
-            before, now = now, after
 
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     found = ordered.mapInArrow(extract, "key bigint, url string, text string")

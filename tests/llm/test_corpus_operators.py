@@ -96,6 +96,18 @@ def test_shared_lines_outside_the_article_go(spark):
     assert pages.main_text(near[1], near[0]) == "Second text\n\nend 2"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Site name</div><p>{}</p><p>All rights</p>"
+    rows = [(i, f"http://a.org/x?visit={i}", page.format("Same text")) for i in range(5)]
+    rows += [(10, "http://a.org/y", page.format("Other text")), (11, "http://b.org/", "<p>Alone"), (12, "http://b.org/?again", "<p>Alone")]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    # One task, so that all pages of a host are neighbours.
+    got = list(pages._with_neighbours(pages.Page(i, u, u[7:12], u[12:].split("?")[0], pages.text_lines(h)) for i, u, h in rows))
+    texts = {p.page_id: pages.main_text(p, pages._nearest(p, before, after)) for p, before, after in got}
+    assert texts == {**dict.fromkeys(range(5), "Same text"), 10: "Other text", 11: "Alone", 12: "Alone"}
+    assert all(r.text for r in pages.extract_text(docs).collect())
+
+
 def test_archive_versions_revisits_and_odd_files(spark):
     body = [b"<p>" + bytes([65 + i]) * 1500 for i in range(2)] + [b"short", b""]
 
