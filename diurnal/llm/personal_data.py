@@ -2,9 +2,10 @@
 
 A regular expression per kind proposes spans. Validators confirm them: number
 ranges for IP addresses, Luhn for card numbers, ISO 7064 mod 97-10 for IBANs,
-digit counts for phone numbers. Words just before a span raise or lower its
-score; kinds that are only likely in context, such as social security numbers,
-need that support.
+digit counts for phone numbers. Words around a span raise its score, and
+contrary words just before it lower it; both hold on through an unbroken list.
+Kinds that are only likely in context, such as social security numbers, need
+that support.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Code points before a span in which context words count.
-CONTEXT = 40
+#: Code points before and after a span in which context words count, and the
+#: other matches on either side that they may lie beyond. Matches of the kinds
+#: that need support are long enough for these to fill the context.
+CONTEXT, BEYOND = 40, 4
 #: What a supporting or a contrary context word adds to a score.
 SUPPORT, DOUBT = 0.3, -0.3
 #: Array elements summed at once, which keeps running sums near linear.
@@ -130,6 +133,18 @@ def running_sums(numbers: Column) -> Column:
     return F.flatten(F.zip_with(blocks, _before(totals), lambda b, s: F.transform(_before(b), lambda x: x + s)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _held(own: Column, gaps: Column) -> Column:
+    """For each match ``s`` if ``own`` is true for it or for an earlier one of
+    the same list, that is with no letter or digit between; one text for all."""
+    marks = F.zip_with(own, gaps, lambda o, gap: F.when(o, "s").when(gap.rlike(r"[\p{L}\p{N}]"), "b").otherwise("c"))
+    return F.regexp_replace(F.array_join(marks, ""), r"(?:(?<=s)|(?!^)\G)c", "s")
+
+
 def find_spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind in code points, ends exclusive, in order.
 
@@ -137,16 +152,46 @@ def find_spans(text: Column, kind: Kind) -> Column:
     positions.
     """
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.zip_with(
-        matches, F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches)),
-        lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")),
+    cut = F.struct(matches.alias("matches"), F.split(text, kind.pattern, -1).alias("pieces"))
+    pairs = _once(cut, lambda c: _in_context(c["matches"], c["pieces"], kind))
+    return F.when(kind.hint(text), _once(pairs, lambda p: _scored(p, kind))).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _in_context(matches: Column, pieces: Column, kind: Kind) -> Column:
+    """Each match with the gap before it and whether context supports or doubts it."""
+    gaps = F.slice(pieces, F.lit(1), F.size(matches))
+    # Each match with the gap before it and with the one after it, as far as context goes.
+    ends = F.zip_with(gaps, matches, lambda gap, match: F.right(F.concat(gap, match), F.lit(CONTEXT)))
+    begins = F.zip_with(matches, F.slice(pieces, F.lit(2), F.size(matches)), lambda match, gap: F.left(F.concat(match, gap), F.lit(CONTEXT)))
+    parts = F.struct(
+        gaps.alias("gaps"), F.slice(pieces, F.lit(2), F.size(matches)).alias("next"), ends.alias("ends"), begins.alias("begins"),
     )
+
+    def marks(p: Column) -> Column:
+        def supported(gap: Column, i: Column) -> Column:
+            first = F.greatest(F.lit(0), i - BEYOND)
+            before = F.right(F.concat(F.array_join(F.slice(p["ends"], first + 1, i - first), ""), gap), F.lit(CONTEXT))
+            after = F.left(F.concat(F.get(p["next"], i), F.array_join(F.slice(p["begins"], i + 2, F.lit(BEYOND)), "")), F.lit(CONTEXT))
+            return F.lower(F.concat_ws("\n", before, after)).rlike(kind.context)
+
+        doubted = F.transform(p["gaps"], lambda gap: F.lower(F.right(gap, F.lit(CONTEXT))).rlike(CONTRARY))
+        return F.struct(_held(F.transform(p["gaps"], supported), p["gaps"]).alias("support"), _held(doubted, p["gaps"]).alias("doubt"))
+
+    held = _once(parts, lambda p: _once(marks(p), lambda m: F.arrays_zip(F.split(m["support"], "").alias("support"), F.split(m["doubt"], "").alias("doubt"))))
+    pairs = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
+    joined = F.zip_with(pairs, held, lambda pair, h: F.struct(
+        pair["match"].alias("match"), pair["gap"].alias("gap"), (h["support"] == "s").alias("support"), (h["doubt"] == "s").alias("doubt"),
+    ))
+    return F.slice(joined, F.lit(1), F.size(matches))
+
+
+def _scored(pairs: Column, kind: Kind) -> Column:
+    """The confirmed spans among the matches of a text."""
     lengths = F.transform(pairs, lambda p: (F.length(p["gap"]) + F.length(p["match"])).cast("bigint"))
 
     def span(pair: Column, before: Column) -> Column:
-        context = F.lower(F.right(pair["gap"], F.lit(CONTEXT)))
-        score = F.lit(kind.score) + F.when(context.rlike(kind.context), SUPPORT).otherwise(0.0)
-        score = score + F.when(context.rlike(CONTRARY), DOUBT).otherwise(0.0)
+        score = F.lit(kind.score) + F.when(pair["support"], SUPPORT).otherwise(0.0)
+        score = score + F.when(pair["doubt"], DOUBT).otherwise(0.0)
         start = before + F.length(pair["gap"])
         return F.struct(
             F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(pair["match"])).alias("end"),
@@ -156,8 +201,7 @@ def find_spans(text: Column, kind: Kind) -> Column:
     found = F.filter(F.zip_with(pairs, running_sums(lengths), span), lambda s: s["valid"])
     if not kind.always:
         found = F.filter(found, lambda s: s["score"] >= MIN_SCORE)
-    found = F.transform(found, lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "score")]))
-    return F.when(kind.hint(text), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.transform(found, lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "score")]))
 
 
 def personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:

@@ -102,6 +102,18 @@ def test_checksums_context_and_redaction(spark):
     assert empty.spans == [] and empty.out is None
 
 
+def test_context_reaches_over_lists_and_both_sides(spark):
+    # Made-up numbers.
+    a, b = "123-45-6789", "987-65-4321"
+    texts = {
+        f"SSN: {a}, {b}": 2, f"ssn\n{f'{a}\n' * 700}": 700, f"{a}, {b} (SSN)": 2, f"SSN {a} and {b} and {a}": 3,
+        f"{a}, {b}": 0, f"tax order {a}, {b}": 0, f"order {a}, ssn {b}": 1, f"ssn {a}. {'Other words ' * 9}{b}": 1,
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = personal_data.personal_data(docs).collect()
+    assert {r.text: sum(s.kind == "ssn" for s in r.spans) for r in found} == texts
+
+
 def _fingerprint(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
