@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, language, neighbours, pages, personal_data, quality, simhash, token_files
+from . import bpe, decontamination, fill_in_middle, language, neighbours, pages, personal_data, quality, simhash, token_files, vector_codes
 from .storage import table
 
 
@@ -94,3 +94,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every twentieth embedding by inner product."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, their errors, and a digest of the
+    codebooks they refer to."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.train(vectors)
+    found = vector_codes.compress(vectors, books)
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(books.sha256()).alias("codebooks_sha256")
+    return found.select("vec_id", code, "error", F.col("group_error").alias("label_error"), digest)
+
+
+def middles_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text: how it was cut, and
+    digests of the text made and of the one rebuilt from it."""
+    docs = table(spark, folder, "documents")
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    digests = F.sha2("output", 256), F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256)
+    lengths = "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars"
+    return made.select(*lengths, digests[0].alias("output_sha256"), digests[1].alias("restored_sha256"))
