@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, fill_in_middle, language, neighbours, pages, personal_data, quality, simhash, token_files, vector_codes
+from . import bpe, decontamination, fill_in_middle, language, neighbours, ngram_join, pages, personal_data, quality, simhash, token_files, vector_codes
 from .storage import table
 
 
@@ -114,3 +114,8 @@ def middles_last(spark: SparkSession, folder: str) -> DataFrame:
     digests = F.sha2("output", 256), F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256)
     lengths = "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars"
     return made.select(*lengths, digests[0].alias("output_sha256"), digests[1].alias("restored_sha256"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return ngram_join.overlapping_documents(table(spark, folder, "documents"))
