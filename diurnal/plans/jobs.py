@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.lines import accepted_only, archive_place, classify_lines, rejected_lines, unreadable_lines
+from ..operators.lines import accepted_only, archive_place, classify_lines, rejected_lines
 from ..operators.profile import (
     fill_absent_sections,
     profile_from_totals,
@@ -24,7 +24,7 @@ from ..operators.profile import (
     sections_from_totals,
 )
 from ..operators.readings import assign_day_section, mask_missing, validate_readings
-from ..session import work_dir
+from ..session import fresh_path, path_exists, work_dir
 from ..sources.stage_text import (
     parse_section_means,
     read_text_lines,
@@ -37,14 +37,6 @@ STAGE_ONE_SUFFIX = "_3v"
 QUARANTINE_SUFFIX = "_quarantine"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work when an output already exists (empty entries
     are ignored), so a job never leaves one output written and the next
@@ -72,9 +64,25 @@ def archive_observations(
     return mask_missing(assign_day_section(obs))
 
 
-def write_quarantine(lines: DataFrame, path: str, header: Column | None = None) -> None:
-    """Write unreadable lines (file name, line number, text, reason) as parquet."""
-    unreadable_lines(lines, header).write.mode("errorifexists").parquet(path)
+def accepted_and_quarantine(lines: DataFrame, quarantine: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the accepted archive lines; unreadable lines go to
+    ``quarantine`` with file name, line number, text and reason.
+
+    One pass over the archive feeds both: it writes the lines apart by status,
+    and each output reads its own part.
+    """
+    spark = lines.sparkSession
+    require_absent(spark, quarantine)
+    bad = F.col("status") == LineStatus.UNREADABLE
+    kept = classify_lines(lines, header=F.col("line_no") == 1).filter(bad | (F.col("status") == LineStatus.ACCEPTED))
+    needed = list(dict.fromkeys(["file_name", "line_no", *columns, "value", "reason", "status"]))
+    text = F.col("value") if "value" in columns else F.when(bad, F.col("value"))
+    kept = kept.withColumn("value", text).select(*needed)
+    parts = fresh_path(spark, "lines-by-status")
+    kept.write.partitionBy("status").parquet(parts)
+    stored = spark.read.schema(kept.schema).parquet(parts)
+    stored.filter(bad).select("file_name", "line_no", "status", "value", "reason").write.parquet(quarantine)
+    return stored.filter(F.col("status") == LineStatus.ACCEPTED).select(*columns)
 
 
 LINE_PLACE = ("file_name", "line_no")

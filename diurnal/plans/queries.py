@@ -14,11 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analysis, audits, station_reports, surroundings
-from ..operators.lines import (
-    classify_lines,
-    extract_observations as extract_lines,
-    filter_malformed as filter_lines,
-)
+from ..operators.lines import classify_lines
 from ..operators.profile import (
     fill_absent_sections as fill_sections,
     monthly_profile,
@@ -52,7 +48,7 @@ from ..sources.stage_text import (
     write_profile_report as write_report,
     write_section_means as write_stage_one,
 )
-from ..spec import LineStatus
+from ..spec import MEASURES, LineStatus
 from . import jobs
 
 # ---------------------------------------------------------------- readings
@@ -231,17 +227,15 @@ def _monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 def extract_observations(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Typed readings of the accepted archive lines; unreadable lines are
     written to ``quarantine`` with file name, line number and reason."""
-    lines = _lines(spark, folder)
-    jobs.write_quarantine(lines, quarantine or fresh_path(spark, "quarantine"))
-    return extract_lines(lines, on_error="drop")
+    columns = ("file_name", "line_no", "station", "stamp", *MEASURES)
+    return jobs.accepted_and_quarantine(_lines(spark, folder), quarantine or fresh_path(spark, "quarantine"), columns)
 
 
 def filter_malformed(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Accepted archive lines, unchanged; unreadable lines are written to
     ``quarantine`` with file name, line number and reason."""
-    lines = _lines(spark, folder).select("file_name", "line_no", "value")
-    jobs.write_quarantine(lines, quarantine or fresh_path(spark, "quarantine"))
-    return filter_lines(lines, on_error="drop")
+    columns = ("file_name", "line_no", "value")
+    return jobs.accepted_and_quarantine(_lines(spark, folder), quarantine or fresh_path(spark, "quarantine"), columns)
 
 
 def validate_reading_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:

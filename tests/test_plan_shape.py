@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from diurnal.operators.lines import extract_observations
 from diurnal.plans import queries
+from diurnal.sources import tables
 
 
 def physical(df):
@@ -39,5 +41,5 @@ def test_feed_profile_prunes_columns_and_pushes_filters(spark, data_dir):
 
 
 def test_tokens_are_split_once_per_line(spark, data_dir):
-    plan = physical(queries.extract_observations(spark, os.path.join(data_dir, "sf0.01")))
+    plan = physical(extract_observations(tables.reading_lines(spark, os.path.join(data_dir, "sf0.01")), on_error="drop"))
     assert plan.count("split(trim(") == 1
