@@ -4,7 +4,8 @@ Distinct vectors are dealt into shards of bounded size. In each shard a graph
 links every vector to its nearest others. It starts at random and improves in
 rounds: joins bring every vector the neighbours of its neighbours, in both
 directions, and the nearest of all are kept. A query walks every shard's graph
-greedily, always on from the best vectors seen so far.
+greedily, always on from the best vectors seen so far. A task takes a block of
+queries through many shards and hands on only the best of all.
 
 An extra component gives all vectors the same length, so that those near each
 other in the graph also have like inner products with a query.
@@ -12,17 +13,21 @@ other in the graph also have like inner products with a query.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
 
 #: Vectors of a shard on average, links of each, and queries that walk a graph together.
-SHARD, LINKS, QUERIES = 2_000, 24, 2_000
+SHARD, LINKS, QUERIES = 2_000, 24, 1_000
+#: Shards that a task walks for the same queries, one after the other.
+SHARDS_AT_ONCE = 64
 #: Rounds at most; fewer if less than this share of the links changes.
 ROUNDS, STILL = 8, 0.01
 #: Vectors a walk keeps in view, goes on from at once, and starts from.
@@ -179,6 +184,16 @@ def _found_in(queries: pa.Table, shard: pa.Table, count: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _best_of(queries: pa.Table, shards: pa.Table, count: int) -> pa.Table:
+    """The best ``count`` nodes of some shards for each query."""
+    found = [_found_in(queries, shards.filter(pc.equal(shards["shard"], shard)), count) for shard in pc.unique(shards["shard"])]
+    found = pa.concat_tables([_found_in(queries, shards.slice(0, 0), count), *found])
+    query = found["query_id"].to_numpy()
+    order = np.lexsort((found["node"].to_numpy(), -found["score"].to_numpy(), query))
+    place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return found.take(order[place < count])
+
+
 def nearest(vectors: DataFrame, queries: Column, count: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``count`` rows with the largest inner product for each query row.
 
@@ -201,9 +216,11 @@ def nearest(vectors: DataFrame, queries: Column, count: int, key: str = "vec_id"
     asked = rows.filter("asks").select(F.col("id").alias("query_id"), "vector")
     blocks = max(1, round(asked.count() / QUERIES))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("shard", every(shards))
-    pairs = asked.groupBy("shard", "block").cogroup(graph.withColumn("block", every(blocks)).groupBy("shard", "block"))
-    found = pairs.applyInArrow(lambda a, b: _found_in(a, b, count + 1), "query_id bigint, node bigint, score double")
+    bundles = math.ceil(shards / SHARDS_AT_ONCE)
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("bundle", every(bundles))
+    graph = graph.withColumn("block", every(blocks)).withColumn("bundle", F.pmod("shard", F.lit(bundles)))
+    pairs = asked.groupBy("bundle", "block").cogroup(graph.groupBy("bundle", "block"))
+    found = pairs.applyInArrow(lambda a, b: _best_of(a, b, count + 1), "query_id bigint, node bigint, score double")
 
     def first(df: DataFrame, by: str, order: list[Column], most: int) -> DataFrame:
         return df.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).filter(F.col("rank") <= most)
