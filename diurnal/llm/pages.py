@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored, strings
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -62,6 +64,10 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ARTICLE or tag in ("html", "body"):
         return False
+    if in_article:
+        # A heading's id or part of a class may well name what the article is about.
+        named = {name for kind, a, b, c in ATTRIBUTE.findall(attributes) if kind.lower() != "id" for name in (a or b or c).lower().split()}
+        return not NOTICE.isdisjoint(named)
     words = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes))
     return bool(words) and not NOTICE.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", words).lower()))
 
@@ -144,6 +150,8 @@ class Page:
     host: str
     path: str
     lines: list[Line]
+    #: Whether the page is only there for others to be compared with.
+    context: bool = False
 
 
 def main_text(page: Page, near: Page | None) -> str:
@@ -179,14 +187,47 @@ def _with_neighbours(pages: Iterator[Page]) -> Iterator[tuple[Page, Page | None,
         before, same = same[-1] if same else None, [after]
 
 
+def _edges(pages: DataFrame) -> DataFrame:
+    """Which pages of other ranges the pages at the edges of a range are compared
+    with: ``at`` and the ``part`` that needs it, at most two for each.
+
+    ``pages`` has part, at (a number in order), host and same, which is equal and
+    not null for copies. Four pages of each range decide: the first and the last,
+    and those nearest to them that aren't copies of them.
+    """
+    place = F.struct("at", "host", "same")
+    ends = pages.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    copy = lambda end: F.coalesce((F.col("host") == F.col(f"{end}.host")) & (F.col("same") == F.col(f"{end}.same")), F.lit(False))
+    other = lambda end: F.when((F.col("at") != F.col(f"{end}.at")) & ~copy(end), place)
+    inner = pages.join(F.broadcast(ends), "part").groupBy("part").agg(F.min(other("first")).alias("next"), F.max(other("last")).alias("previous"))
+    parts = ends.join(inner, "part").orderBy("part").collect()
+
+    def found(parts: list, own: str, near: str, beyond: str) -> Iterator[tuple[int, int]]:
+        held = None
+        for last, part in zip([None, *parts], parts, strict=False):
+            edge, before = part[own], last and last[near]
+            if before and before["host"] == edge["host"] and before["same"] is not None and before["same"] == edge["same"]:
+                before = last[beyond] or held
+            held = before if before and before["host"] == edge["host"] else None
+            if held:
+                yield held["at"], part["part"]
+
+    links = [*found(parts, "first", "last", "previous"), *found(parts[::-1], "last", "first", "next")]
+    return pages.sparkSession.createDataFrame(links, "at bigint, part int")
+
+
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``key``, ``url`` and ``text`` of every page.
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by an empty line. A null or empty page has an
     empty text. Pages without a URL count as one host. Other columns are not
-    read. Pages are dealt out by ranges of host and path, so a large host is
-    spread over tasks; a page at the edge of a range has one neighbour.
+    read.
+
+    Only pages with text outside an article are compared with others. They are
+    dealt out by ranges of host and path, so a large host is spread over tasks;
+    pages at the edge of a range are also handed to the range beside it, so texts
+    don't depend on the number of ranges.
     """
     place = r"(?i)^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
     address = F.coalesce(url, F.lit(""))
@@ -194,18 +235,22 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
         F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), F.col(page).alias("html"),
         F.lower(F.regexp_extract(address, place, 1)).alias("host"), F.regexp_extract(address, place, 2).alias("path"),
     )
-    order = ["host", "path", "key"]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                yield Page(row["key"], row["url"], row["host"], row["path"], text_lines(row["html"] or ""))
+    @F.arrow_udf("array<struct<text:string,article:boolean>>")
+    def parsed(pages: pa.Array) -> pa.Array:
+        found = [[{"text": line.text, "article": line.article} for line in text_lines(page)] for page in strings(pages)]
+        return pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_())])))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read() -> Iterator[Page]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                    yield Page(row["key"], row["url"], row["host"], row["path"], [Line(**line) for line in row["lines"]], row["context"])
+
         done = []
-        for page in chain(_with_neighbours(read(batches)), [None]):
-            if page:
+        for page in chain(_with_neighbours(read()), [None]):
+            if page and not page[0].context:
                 now, before, after = page
                 done.append((now.page_id, now.url, main_text(now, _nearest(now, before, after))))
             if len(done) == 256 or page is None and done:
@@ -213,7 +258,16 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                 yield pa.record_batch({"key": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string()), "text": pa.array(texts, pa.string())})
                 done = []
 
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = ordered.mapInArrow(extract, "key bigint, url string, text string")
+    lines = stored(rows.select("key", "url", "host", "path", parsed("html").alias("lines")), "page-lines")
+    loose = F.exists("lines", lambda line: ~line["article"])
+    whole = lines.filter(~loose).select("key", "url", F.array_join(F.transform("lines", lambda line: line["text"]), "\n\n").alias("text"))
+
+    order = ["host", "path", "key", "url", F.xxhash64("lines")]
+    same = F.when(~F.exists("lines", lambda line: line["article"]), F.xxhash64("lines"))
+    ordered = lines.filter(loose).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = stored(ordered.select("*", same.alias("same"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")), "page-order")
+    context = ordered.drop("part").join(F.broadcast(_edges(ordered.select("part", "at", "host", "same"))), "at")
+    both = ordered.withColumn("context", F.lit(False)).unionByName(context.withColumn("context", F.lit(True)))
+    both = both.repartition("part").sortWithinPartitions("part", "at").select("key", "url", "host", "path", "lines", "context")
+    found = whole.union(both.mapInArrow(extract, "key bigint, url string, text string"))
     return found.select(F.col("key").alias(key), F.col("url").alias(url), "text")
-

@@ -108,6 +108,31 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(r.text for r in pages.extract_text(docs).collect())
 
 
+def test_texts_do_not_depend_on_the_ranges(spark):
+    page = "<div>Site name</div><p>{}</p><p>All rights</p>"
+    rows = [(i, f"http://a.org/{i // 20:03}/{i:03}", page.format(f"Text {i}")) for i in range(60)]
+    rows += [(100 + i, f"http://a.org/copies?{i}", page.format("Copied")) for i in range(40)] + [(200, "http://b.org/", "<p>Alone")]
+    rows += [(300 + i, f"http://c.org/{i}", "<p>Only copies") for i in range(9)]
+    want = {i: f"Text {i}" for i in range(60)} | {100 + i: "Copied" for i in range(40)} | {200: "Alone"} | {300 + i: "Only copies" for i in range(9)}
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for parts in (1, 8, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert {r.page_id: r.text for r in pages.extract_text(docs).collect()} == want
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_words_of_an_article_are_no_notices(spark):
+    kept = '<h2 id="related-work">Related work</h2><section id="social-history">History</section><div class="share-price">Price</div>'
+    html = f'<article>{kept}<div class="box share">Share this</div><p role="navigation">Menu</p><aside>Aside</aside></article><div id="related-work">Links</div>'
+    docs = spark.createDataFrame([(1, "http://a.org/", html)], "page_id long, url string, html string")
+    assert pages.extract_text(docs).first().text == "Related work\n\nHistory\n\nPrice"
+
+
 def test_archive_versions_revisits_and_odd_files(spark):
     body = [b"<p>" + bytes([65 + i]) * 1500 for i in range(2)] + [b"short", b""]
 
