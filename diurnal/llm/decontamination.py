@@ -94,6 +94,8 @@ class Item:
 class Index:
     """Benchmark passages in latent space. ``squares`` has the squares of the terms'
     weights, then a zero for padding and the square for words that no item has.
+    ``passage_size`` has the number of a passage's words, fewer for short items,
+    whose passages come first.
     ``passage_shares`` has the share of each passage's weight in each of its terms."""
 
     items: list[Item]
@@ -101,6 +103,7 @@ class Index:
     squares: np.ndarray
     places: np.ndarray
     passages: np.ndarray
+    passage_size: np.ndarray
     passage_terms: np.ndarray
     passage_shares: np.ndarray
     passage_item: np.ndarray
@@ -216,6 +219,7 @@ def build_index(docs: DataFrame, items: list[Item], text: str = "text") -> Index
         (n, start) for n, item in enumerate(items)
         for start in sorted({*range(0, len(item.words) - PASSAGE_WORDS, PASSAGE_WORDS // 2), max(0, len(item.words) - PASSAGE_WORDS)})
     ]
+    cut.sort(key=lambda passage: min(PASSAGE_WORDS, len(items[passage[0]].words)))
     ids = [[terms[w] for w in items[n].words[start : start + PASSAGE_WORDS]] for n, start in cut]
     cells = [(row, column, float(weights[column] * n)) for row, found in enumerate(ids) for column, n in Counter(found).items()]
     matrix = stored(spark.createDataFrame(cells, "row bigint, column bigint, weight double"), "passages")
@@ -226,7 +230,7 @@ def build_index(docs: DataFrame, items: list[Item], text: str = "text") -> Index
     squares = np.insert(weights**2, len(terms), 0.0)
     shares = np.where(listed < 0, 0, squares[listed])
     shares /= shares.sum(axis=1, keepdims=True)
-    return Index(items, terms, squares, places, passages, listed, shares, np.array([n for n, _ in cut]), np.array([start for _, start in cut]))
+    return Index(items, terms, squares, places, passages, (listed >= 0).sum(axis=1), listed, shares, np.array([n for n, _ in cut]), np.array([start for _, start in cut]))
 
 
 def _shared_weight(run_ids: np.ndarray, row: np.ndarray, passage: np.ndarray, index: Index) -> np.ndarray:
@@ -255,27 +259,32 @@ def find_items(text: str, index: Index, word_ids: WordIds) -> list[tuple[int, in
     if len(ids) < PASSAGE_WORDS:  # padding weighs nothing
         ids = np.concatenate([ids, np.full(PASSAGE_WORDS - len(ids), -2, np.int32)])
     squares = index.squares[ids]
-    total, known = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, squares * (ids >= 0)))
-    total, known = (x[PASSAGE_WORDS:] - x[:-PASSAGE_WORDS] for x in (total, known))
-    starts = np.flatnonzero((known > 0) & (known >= KNOWN * total))
+    totals, knowns = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, squares * (ids >= 0)))
     found: dict[int, tuple] = {}
-    for i in range(0, len(starts), 512):
-        at = starts[i : i + 512]
-        run_ids = np.where(ids < 0, len(index.terms), ids)[at[:, None] + np.arange(PASSAGE_WORDS)]
+    runs_of = []
+    for size in np.unique(index.passage_size).tolist():
+        # Runs are as long as the passages sought, so that the words around a short item don't hide it.
+        total, known = (x[size:] - x[:-size] for x in (totals, knowns))
+        starts = np.flatnonzero((known > 0) & (known >= KNOWN * total))
+        runs_of += [(size, starts[i : i + 512]) for i in range(0, len(starts), 512)]
+    for size, at in runs_of:
+        first, last = np.searchsorted(index.passage_size, [size, size + 1])
+        run_ids = np.where(ids < 0, len(index.terms), ids)[at[:, None] + np.arange(size)]
         runs = index.places[run_ids].sum(axis=1)
-        cosine = runs @ index.passages.T / np.maximum(np.linalg.norm(runs, axis=1, keepdims=True), 1e-12)
+        cosine = runs @ index.passages[first:last].T / np.maximum(np.linalg.norm(runs, axis=1, keepdims=True), 1e-12)
         row, passage = np.nonzero(cosine >= NEAR)
+        score, passage = cosine[row, passage], passage + first
         near = _shared_weight(run_ids, row, passage, index) >= SHARED
-        row, passage = row[near], passage[near]
+        row, passage, score = row[near], passage[near], score[near]
         tried = set()
-        for k in np.argsort(-cosine[row, passage], kind="stable").tolist():
+        for k in np.argsort(-score, kind="stable").tolist():
             n, begins = int(index.passage_item[passage[k]]), int(at[row[k]] - index.passage_start[passage[k]])
             if n in found or (n, begins) in tried:
                 continue
             tried.add((n, begins))
             words = words or words_of(text)
             if checked := _confirmed(words, begins, index.items[n]):
-                found[n] = (index.items[n].item_id, max(0, begins), min(1.0, float(cosine[row[k], passage[k]])), *checked)
+                found[n] = (index.items[n].item_id, max(0, begins), min(1.0, float(score[k])), *checked)
     return [found[n] for n in sorted(found)]
 
 

@@ -77,6 +77,15 @@ def test_benchmark_items_copied_and_paraphrased(spark):
     assert docs.select(F.size(decontamination.contamination(docs, benchmark.limit(0))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_short_benchmark_items_in_long_texts(spark):
+    rnd = random.Random(9)
+    items = [(i, _words(rnd, 5 + i % 12)) for i in range(60)]
+    docs = [(i, f"{_words(rnd, 300)} {text} {_words(rnd, 300)}") for i, text in items[:40]] + [(i, _words(rnd, 600)) for i in range(100, 300)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = docs.select("doc_id", F.inline(decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(40)}
+
+
 def test_shared_lines_outside_the_article_go(spark):
     page = "<title>t</title><div>Site name</div><nav>menu</nav><div>{}</div><div class='cookie-notice'>{}</div><p>All rights<p>{}"
     rows = [
