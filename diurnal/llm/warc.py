@@ -37,15 +37,19 @@ ARC_FIELDS = {
 LEAST_BYTES = 1000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+#: A declared length in bytes.
+SIZE = re.compile(r"[0-9]{1,18}")
 ARC_RECORD = (
     "archive string, position bigint, version int, url string, ip string, date string, mime string, head binary, payload binary, "
-    "truncated boolean"
+    "truncated boolean, unread bigint"
 )
 WARC_RECORD = (
     "record_id string, type string, url string, date string, refers_to string, digest string, head binary, payload binary, payload_bytes bigint"
 )
 #: Rows of a batch handed on at once.
 ROWS = 256
+#: Bytes that are read or uncompressed at once.
+CHUNK = 1 << 20
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -65,7 +69,7 @@ def _schema(*fields: tuple[str, pa.DataType]) -> pa.Schema:
 
 ARC_SCHEMA = _schema(
     ("archive", pa.string()), ("position", pa.int64()), ("version", pa.int32()), ("url", pa.string()), ("ip", pa.string()),
-    ("date", pa.string()), ("mime", pa.string()), ("head", pa.binary()), ("payload", pa.binary()), ("truncated", pa.bool_()),
+    ("date", pa.string()), ("mime", pa.string()), ("head", pa.binary()), ("payload", pa.binary()), ("truncated", pa.bool_()), ("unread", pa.int64()),
 )
 WARC_SCHEMA = _schema(
     *[(c, pa.string()) for c in ("record_id", "type", "url", "date", "refers_to", "digest")],
@@ -81,26 +85,65 @@ def iso_date(stamp: str) -> str | None:
     return f"{full[:4]}-{full[4:6]}-{full[6:8]}T{full[8:10]}:{full[10:12]}:{full[12:14]}Z"
 
 
+def _uncompressed(data: bytes) -> tuple[bytes, int]:
+    """What can be read of a compressed file, and how many of its bytes can't."""
+    unpack, parts = zlib.decompressobj(31), []
+    for i in range(0, len(data), CHUNK):
+        piece = data[i : i + CHUNK]
+        end = i + len(piece)
+        while piece:
+            try:
+                parts.append(unpack.decompress(piece))
+            except zlib.error:
+                return b"".join(parts), len(data) - end + len(piece)
+            piece = unpack.unused_data
+            if unpack.eof:
+                unpack = zlib.decompressobj(31)
+    return b"".join(parts), 0
+
+
+def _header(line: str, names: list[str]) -> dict[str, str] | None:
+    """The fields of a header line; nothing if it is none."""
+    values = line.rsplit(" ", len(names) - 1)
+    field = dict(zip(names, values, strict=False))
+    if len(values) < len(names) or not SIZE.fullmatch(values[-1]) or not field.get("Archive-date", "0").isdecimal():
+        return None
+    return field
+
+
 def arc_records(archive: str, data: bytes) -> Iterator[tuple]:
     """The records of one ARC file, plain or compressed, without its first block.
 
     A record that declares more bytes than are left is marked as truncated.
-    Reading ends at a line that isn't a header.
+    Where a header should stand and doesn't, reading goes on at the next line
+    that is one. The bytes passed over are a row of their own: ``unread`` says
+    how many, url and payload are null.
     """
+    damaged = 0
     if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    version, names, at = 1, ARC_FIELDS[1], 0
+        data, damaged = _uncompressed(data)
+    version, names, at, lost = 1, ARC_FIELDS[1], 0, None
+
+    def unread(start: int, size: int) -> tuple:
+        return archive, start, version, *[None] * 6, False, size
+
     while at < len(data):
-        if data[at : at + 1] in b"\r\n":
+        if lost is None and data[at : at + 1] in b"\r\n":
             at += 1
             continue
         end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
+        end = end if end >= 0 else len(data)
+        line = data[at:end].decode("utf-8", "replace").rstrip("\r")
         first = line.startswith("filedesc://")
-        values = line.rsplit(" ", (len(ARC_FIELDS[1]) if first else len(names)) - 1)
-        if end < 0 or not values[-1].isdecimal():
-            return
-        size, begin = int(values[-1]), end + 1
+        field = _header(line, ARC_FIELDS[1] if first else names)
+        if field is None:
+            lost = at if lost is None else lost
+            at = end + 1
+            continue
+        if lost is not None:
+            yield unread(lost, at - lost)
+            lost = None
+        size, begin = int(field["Archive-length"]), end + 1
         content = data[begin : begin + size]
         if first:
             lines = content.decode("utf-8", "replace").splitlines()
@@ -109,12 +152,15 @@ def arc_records(archive: str, data: bytes) -> Iterator[tuple]:
             listed = lines[1].split() if len(lines) > 1 else []
             names = listed if listed and listed[-1] == "Archive-length" else ARC_FIELDS.get(version, ARC_FIELDS[1])
         else:
-            field = dict(zip(names, values, strict=False))
             blank = BLANK_LINE.search(content) if content.startswith(b"HTTP/") else None
             head, payload = (content[: blank.end()], content[blank.end() :]) if blank else (None, content)
             found = (field.get("URL"), field.get("IP-address"), iso_date(field.get("Archive-date", "")), field.get("Content-type"))
-            yield archive, at, version, *found, head, payload, len(content) < size
+            yield archive, at, version, *found, head, payload, len(content) < size, 0
         at = begin + size
+    if lost is not None:
+        yield unread(lost, len(data) - lost)
+    if damaged:
+        yield unread(len(data), damaged)
 
 
 def read_arc(files: DataFrame) -> DataFrame:
@@ -123,7 +169,9 @@ def read_arc(files: DataFrame) -> DataFrame:
     ``files`` has ``path`` and ``content``, as Spark's ``binaryFile`` source
     gives them; a null or empty file has no records. Of each record: the file
     and its position there, the version, url, ip, date, mime, the HTTP ``head``
-    (null if there is none), the ``payload`` and whether it is truncated.
+    (null if there is none), the ``payload`` and whether it is truncated. Bytes
+    that belong to no record are rows with their number in ``unread``, which
+    is 0 for records.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +259,7 @@ def write_warc(records: DataFrame, folder: str | None = None) -> DataFrame:
 def _members(file: pa.NativeFile) -> Iterator[bytes]:
     """The compressed members of a file, one after another."""
     unpack, parts = zlib.decompressobj(31), []
-    while data := file.read(1 << 20):
+    while data := file.read(CHUNK):
         while data:
             parts.append(unpack.decompress(data))
             data = unpack.unused_data
@@ -255,6 +303,7 @@ def read_warc(files: DataFrame) -> DataFrame:
 def convert(arc_files: DataFrame, order: Column | None = None, least: int = LEAST_BYTES, folder: str | None = None) -> DataFrame:
     """Convert ARC files to WARC files and list those. ``order`` is made of the
     columns of ``read_arc`` and says which of equal payloads stays whole; by
-    default the latest."""
-    records = read_arc(arc_files)
+    default the latest. Bytes that belong to no record are left out; ``read_arc``
+    lists them."""
+    records = read_arc(arc_files).filter("unread = 0").drop("unread")
     return write_warc(with_revisits(records, F.col("date") if order is None else order, least), folder)
