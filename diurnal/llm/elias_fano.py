@@ -41,20 +41,27 @@ class EliasFano:
         """The i-th integer, counted from 0."""
         if not 0 <= i < self.count:
             raise IndexError(i)
-        block = int(np.searchsorted(self.ones, i, "right")) - 1
-        bits = np.unpackbits(self.high[block * BLOCK_BYTES : (block + 1) * BLOCK_BYTES], bitorder="little")
-        at = block * BLOCK_BYTES * 8 + int(np.flatnonzero(bits)[i - int(self.ones[block])])
-        first = i * self.width
-        packed = np.unpackbits(self.low[first // 8 : (first + self.width) // 8 + 1], bitorder="little")
-        low = packed[first % 8 : first % 8 + self.width]
-        return (at - i << self.width) + sum(int(bit) << k for k, bit in enumerate(low))
+        return int(self.select_range(i, i + 1)[0])
+
+    def select_range(self, first: int, last: int) -> np.ndarray:
+        """The integers from the one at ``first`` up to that before ``last``;
+        only the blocks that hold them are unpacked."""
+        first, last = max(0, first), min(last, self.count)
+        if first >= last:
+            return np.empty(0, np.uint64)
+        block, end = int(np.searchsorted(self.ones, first, "right")) - 1, int(np.searchsorted(self.ones, last - 1, "right"))
+        bits = np.flatnonzero(np.unpackbits(self.high[block * BLOCK_BYTES : end * BLOCK_BYTES], bitorder="little"))
+        before = int(self.ones[block])
+        upper = bits[first - before : last - before] + block * BLOCK_BYTES * 8 - np.arange(first, last)
+        start, stop = first * self.width, last * self.width
+        packed = np.unpackbits(self.low[start // 8 : stop // 8 + 1], bitorder="little")[start % 8 :]
+        low = packed[: stop - start].reshape(last - first, self.width)
+        weights = np.uint64(1) << np.arange(self.width, dtype=np.uint64)
+        return (upper.astype(np.uint64) << np.uint64(self.width)) + low.astype(np.uint64) @ weights
 
     def values(self) -> np.ndarray:
         """All integers."""
-        at = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
-        low = np.unpackbits(self.low, bitorder="little", count=self.count * self.width).reshape(self.count, self.width)
-        weights = np.uint64(1) << np.arange(self.width, dtype=np.uint64)
-        return (at.astype(np.uint64) << np.uint64(self.width)) + low.astype(np.uint64) @ weights
+        return self.select_range(0, self.count)
 
     def to_bytes(self) -> bytes:
         parts = [self.low.tobytes(), self.high.tobytes(), self.ones.tobytes()]

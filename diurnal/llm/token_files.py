@@ -29,8 +29,8 @@ from .storage import stored, strings
 #: Words whose ids a worker remembers before it forgets those it hasn't met
 #: since as many others, and the longest such word.
 KNOWN_WORDS, LONGEST_WORD = 700_000, 64
-#: Ids that are read at once.
-READ_IDS = 1 << 22
+#: Ids that are read at once, and documents whose boundaries are looked up at once.
+READ_IDS, READ_DOCUMENTS = 1 << 22, 1 << 16
 #: Pre-tokens as byte-level tokenizers match them, and the last character up to
 #: which this expression and theirs surely tell letters and white space alike.
 PRE_TOKEN, LAST_PLAIN = regex.compile(PATTERN), "\u024f"
@@ -196,6 +196,11 @@ class TokenFile:
     def __len__(self) -> int:
         return self.starts.count - 1
 
+    def keys_of(self, first: int, last: int) -> list[int | None]:
+        """The keys of the documents from ``first`` up to that before ``last``."""
+        found = self.keys.select_range(first - self.nulls, last - self.nulls)
+        return [None] * (last - first - len(found)) + [int(k) + self.low for k in found]
+
     def ids(self, first: int, last: int) -> np.ndarray:
         """The ids from position ``first`` up to ``last``."""
         size = self.kind.itemsize
@@ -215,18 +220,17 @@ def read_token_files(files: DataFrame, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             for path, before in zip(batch.column("path").to_pylist(), batch.column("first").to_pylist(), strict=True):
                 file = TokenFile(path)
-                starts = file.starts.values().astype(np.int64)
-                keys = [None] * file.nulls + [int(k) + file.low for k in file.keys.values()]
                 i = 0
                 while i < len(file):
-                    j = max(i + 1, int(np.searchsorted(starts, starts[i] + READ_IDS, "right")) - 1)
-                    ids = file.ids(starts[i], starts[j]).astype("<u4")
-                    cut = (starts[i : j + 1] - starts[i]).tolist()
+                    starts = file.starts.select_range(i, i + READ_DOCUMENTS + 1).astype(np.int64)
+                    n = max(1, int(np.searchsorted(starts, starts[0] + READ_IDS, "right")) - 1)
+                    ids = file.ids(starts[0], starts[n]).astype("<u4")
+                    cut = (starts[: n + 1] - starts[0]).tolist()
                     found = [ids[a:b].tobytes() for a, b in zip(cut, cut[1:])]
                     yield pa.record_batch({
-                        "key": pa.array(keys[i:j], pa.int64()), "start": pa.array(starts[i:j] + before), "ids": pa.array(found, pa.binary()),
+                        "key": pa.array(file.keys_of(i, i + n), pa.int64()), "start": pa.array(starts[:n] + before), "ids": pa.array(found, pa.binary()),
                     })
-                    i = j
+                    i += n
 
     paths = files.select("path", "first")
     spread = paths.repartition(max(1, paths.count()))
