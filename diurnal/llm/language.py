@@ -57,6 +57,17 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _frequent(gram: np.ndarray, n: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Contexts of all lengths, as (length, bytes as a number), most frequent first."""
+    found = []
+    for size in range(1, ORDER + 1):
+        codes, of = np.unique(gram >> 8 & (1 << 8 * size) - 1, return_inverse=True)
+        found.append(np.stack([-np.bincount(of, n, len(codes)).astype(np.int64), np.full(len(codes), size), codes]))
+    ranked = np.concatenate(found, axis=1)
+    order = np.lexsort(ranked[::-1])[:most]
+    return list(zip(*ranked[1:, order].tolist(), strict=True))
+
+
 @dataclass(frozen=True)
 class Model:
     """Frozen statistics: for each kept context, following byte and language the
@@ -80,21 +91,25 @@ def train(texts: DataFrame, contexts: int = CONTEXTS, rows: int = TRAINING_ROWS,
     """Learn from the rows of ``texts`` with a ``lang`` and a ``text``.
 
     The fit uses a sample of about ``rows`` whole texts per language, chosen by
-    a hash of ``order_by``, and keeps the ``contexts`` (at most 65,535) that are most frequent
-    over all languages; rarer ones are scored by their shorter endings.
+    a hash of ``order_by``, and keeps ``contexts`` (at most 65,535) contexts.
+    Languages take turns in naming their most frequent ones; all others are
+    scored by their shorter endings.
     """
     known = texts.filter("lang is not null and text is not null").select("lang", "text", F.col(order_by).alias("order"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
     place = F.pmod(F.xxhash64("order"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.join(sizes, "lang").filter(place < rows / F.col("size")).select("lang", "text")
+    # One row per language, of which the model itself holds far more on the driver.
+    sample = known.join(F.broadcast(sizes), "lang").filter(place < rows / F.col("size")).select("lang", "text")
     counts = gram_counts(sample).orderBy("lang", "gram").toPandas()
     languages = sorted(counts["lang"].unique())
     lang = np.searchsorted(np.array(languages, object), counts["lang"].to_numpy(object)) if languages else np.empty(0, np.int64)
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
 
-    total = [np.bincount(gram >> 8 & (1 << 8 * size) - 1, n, 1 << 8 * size) for size in range(1, ORDER + 1)]
-    ranked = [(-int(t[c]), size, int(c)) for size, t in enumerate(total, 1) for c in np.argsort(-t, kind="stable")[:contexts] if t[c]]
-    kept = {(size, c) for _, size, c in sorted(ranked)[: contexts - 1]}
+    turn: dict[tuple[int, int], int] = {}
+    for i in range(len(languages)):
+        for place, context in enumerate(_frequent(gram[lang == i], n[lang == i], contexts)):
+            turn[context] = min(place, turn.get(context, place))
+    kept = set(sorted(turn, key=lambda context: (turn[context], context))[: contexts - 1])
     kept |= {(s, c & (1 << 8 * s) - 1) for size, c in kept for s in range(1, size)}  # a kept context's endings
     listed = np.array([(0, 0), *sorted(kept)], np.int64)
     row_of = {(size, c): i for i, (size, c) in enumerate(listed.tolist())}
