@@ -211,20 +211,23 @@ def _log_odds(share: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def quality(docs: DataFrame, model: Classifier, site: Column, section: Column, text: str = "text") -> DataFrame:
-    """``docs`` with the struct column ``quality``: ``evidence`` (calibrated log
+def quality(
+    docs: DataFrame, model: Classifier, site: Column, section: Column, text: str = "text", columns: list[str] | None = None,
+) -> DataFrame:
+    """``columns`` of ``docs``, by default all, with the struct column ``quality``: ``evidence`` (calibrated log
     odds the text adds), ``site_share``, ``section_share`` and ``posterior``, the
     chance that the document is good. An existing column of that name is
     replaced. A null or empty text adds no evidence, so its section decides.
+    The columns are written once with the evidence, as texts are slow to weigh.
     """
     own = F.greatest(F.lit(-MOST_ODDS), F.least(F.lit(MOST_ODDS), evidence(docs, model, text)))
     own = F.when(F.length(text) > 0, own).otherwise(0.0)
-    scored = docs.select(site.alias("site"), section.alias("section"), own.alias("own"))
-    chance = 1 / (1 + F.exp(-(F.col("own") + model.base)))
-    shares = stored(site_shares(scored.select("site", "section", chance.alias("chance"))), "site-shares")
+    columns = [c for c in columns or docs.columns if c != "quality"]
+    group = F.struct(site.alias("site"), section.alias("section"))
+    found = stored(docs.select(*columns, group.alias("__of"), own.alias("__own")), "weighed-documents")
+    chance = 1 / (1 + F.exp(-(F.col("__own") + model.base)))
+    shares = stored(site_shares(found.select("__of.site", "__of.section", chance.alias("chance"))), "site-shares")
     shares = shares.select(F.struct("site", "section").alias("__group"), F.struct("site_share", "section_share").alias("__shares"))
-    columns = [c for c in docs.columns if c != "quality"]
-    found = docs.select(*columns, F.struct(site.alias("site"), section.alias("section")).alias("__of"), own.alias("__own"))
     found = found.join(shares, F.col("__of").eqNullSafe(F.col("__group")))
     posterior = 1 / (1 + F.exp(-(F.col("__own") + _log_odds(F.col("__shares.section_share")))))
     parts = F.struct(F.col("__own").alias("evidence"), "__shares.site_share", "__shares.section_share", posterior.alias("posterior"))

@@ -74,7 +74,7 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     document's source is its site, its language the section."""
     docs = table(spark, folder, "documents")
     model = quality.fit(docs, good_labels(spark, folder))
-    found = quality.quality(docs, model, F.col("source"), F.col("lang"))
+    found = quality.quality(docs, model, F.col("source"), F.col("lang"), columns=["doc_id", "source", "lang"])
     return found.select("doc_id", "source", "lang", "quality.*").filter(F.col("posterior") >= quality.KEPT)
 
 
