@@ -12,6 +12,7 @@ on every page.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -42,6 +43,8 @@ INLINE = {
 #: Elements that separate words but not blocks.
 SPACE = {"br", "td", "th"}
 ARTICLE = {"article", "main"}
+#: From how many occurrences on a line's places are kept as bits while pages are aligned.
+FREQUENT = 64
 NOT_TEXT = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"}
 #: Words of a class, an id or a role that tell that an element isn't part of the text.
 NOTICE = {
@@ -113,26 +116,54 @@ def text_lines(page: str) -> list[Line]:
     return lines
 
 
+def _mask(places: list[int]) -> int:
+    """A number with the bits at these places, which rise, set."""
+    data = bytearray(places[-1] // 8 + 1)
+    for j in places:
+        data[j >> 3] |= 1 << (j & 7)
+    return int.from_bytes(data, "little")
+
+
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """The positions in ``a`` of a longest common subsequence with ``b``.
 
     A bit of a number per line of ``b`` keeps a row of the usual table; a
-    cleared bit marks where the subsequence gets longer.
+    cleared bit marks where the subsequence gets longer. Only one row in so many
+    as the root of their number is kept; those between are made again on the
+    way back.
     """
-    at: dict[str, int] = {}
+    places: dict[str, list[int]] = {}
     for j, line in enumerate(b):
-        at[line] = at.get(line, 0) | 1 << j
-    every = (1 << len(b)) - 1
-    rows = [every]
-    for line in a:
-        hit = rows[-1] & at.get(line, 0)
-        rows.append((rows[-1] + hit | rows[-1] - hit) & every)
+        places.setdefault(line, []).append(j)
+    masks = {line: _mask(at) for line, at in places.items() if len(at) >= FREQUENT}
+    every, step = (1 << len(b)) - 1, math.isqrt(len(a)) + 1
+
+    def rows_from(row: int, lines: list[str]) -> Iterator[int]:
+        yield row
+        for line in lines:
+            if line in places:
+                hit = row & (masks.get(line) or _mask(places[line]))
+                row = (row + hit | row - hit) & every
+            yield row
+
+    kept = [every]
+    for start in range(0, len(a), step):
+        for row in rows_from(kept[-1], a[start : start + step]):
+            pass
+        kept.append(row)
+    rows, first = [], len(a) + 1
 
     def length(i: int, j: int) -> int:
-        return j - (rows[i] & (1 << j) - 1).bit_count()
+        return j - (rows[i - first] & (1 << j) - 1).bit_count()
 
     found, i, j = set(), len(a), len(b)
-    while i and j and (now := length(i, j)):
+    while i and j:
+        if i <= first:
+            first = (i - 1) // step * step
+            rows = list(rows_from(kept[first // step], a[first:i]))
+        now = length(i, j)
+        if not now:
+            break
         if length(i - 1, j) == now:
             i -= 1
         elif length(i, j - 1) == now:
