@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -170,6 +171,39 @@ def test_archive_versions_revisits_and_odd_files(spark):
     assert warc.read_warc(warc.convert(archives.limit(0))).count() == 0
 
 
+def test_archives_are_read_on_after_bad_lines(spark):
+    about = f"1 0 made-up\n{' '.join(warc.ARC_FIELDS[1])}\n".encode()
+    parts = [b"filedesc://x 0.0.0.0 20010203 text/plain %d\n" % len(about), about]
+    for i in range(5):
+        url = b"http://a.org/\n1" if i == 1 else b"http://a.org/%d" % i
+        body = b"<p>page %d\nhttp://a.org/ 5\n" % i
+        parts.append(b"\n%s 1.2.3.4 20010203040506 text/html %d\n" % (url, len(body)) + body)
+    plain = b"".join(parts)
+    packed = b"".join(map(gzip.compress, parts))
+    files = [("plain", plain + b"\njunk at the end"), ("packed", packed), ("damaged", packed + b"\x1f\x8bdamaged"), ("short", gzip.compress(plain)[:-12])]
+    archives = spark.createDataFrame(files, "path string, content binary")
+    found = warc.read_arc(archives).collect()
+    for name, lost in (("plain", [14, 15]), ("packed", [14]), ("damaged", [14, 9])):
+        rows = [r for r in found if r.archive == name]
+        assert [bytes(r.payload)[3:9] for r in rows if not r.unread] == [b"page %d" % i for i in range(5)]
+        assert [r.unread for r in rows if r.unread] == lost
+    assert sum(r.archive == "short" and not r.unread for r in found) >= 4
+    assert warc.read_warc(warc.convert(archives.filter("path = 'plain'"))).count() == 5
+
+
+def test_long_pages_are_aligned_in_little_memory():
+    rnd = random.Random(12)
+    a = [f"line {rnd.randrange(9000)}" if rnd.random() < 0.9 else "same" for _ in range(10_000)]
+    b = [line for line in a if rnd.random() < 0.7] + ["end"] * 3000
+    tracemalloc.start()
+    found = pages.shared_lines(a, b)
+    assert tracemalloc.get_traced_memory()[1] < 10 << 20  # a whole table of bits would take 12 MB
+    tracemalloc.stop()
+    assert len(found) == len(b) - 3000
+    it = iter(b)
+    assert all(a[i] in it for i in sorted(found))
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(700, 12)) * rng.uniform(0.5, 2, size=(700, 1))

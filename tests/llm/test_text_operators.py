@@ -63,6 +63,8 @@ def test_elias_fano_round_trip(values):
     coded = elias_fano.EliasFano.from_bytes(elias_fano.EliasFano.encode(np.array(values, np.uint64)).to_bytes())
     assert coded.values().tolist() == values
     assert [coded.select(i) for i in range(0, len(values), 7)] == values[::7]
+    for first in range(0, len(values), 311):
+        assert coded.select_range(first, first + 600).tolist() == values[first : first + 600]
 
 
 def _luhn(digits: str) -> bool:
@@ -171,6 +173,16 @@ def test_languages_of_held_out_texts(spark):
     assert np.allclose(np.exp2(-model.bits.astype(float)).reshape(-1, 256, 3).sum(axis=1), 1, atol=1e-3)
 
 
+def test_rare_languages_keep_contexts_of_their_own(spark):
+    # Made-up languages: one with many texts, one with few.
+    rnd = random.Random(10)
+    text = lambda letters: " ".join("".join(rnd.choices(letters, k=5)) for _ in range(80))
+    rows = [(i, text("abcdefghijkl"), "many") for i in range(200)] + [(1000 + i, text("mnopqrstuvwx"), "few") for i in range(3)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), contexts=80)
+    own = [sum(chr(code & 255) in letters for size, code in model.contexts.tolist() if size) for letters in ("abcdefghijkl", "mnopqrstuvwx")]
+    assert min(own) >= 0.7 * max(own)
+
+
 def test_components_of_chains_rings_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(0, 99)]
     ring = [(200 + i, 200 + (i + 7) % 50) for i in range(50)]
