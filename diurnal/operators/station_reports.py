@@ -15,6 +15,25 @@ def day_text(stamp: Column) -> Column:
     return F.substring_index(stamp, "_", 1)
 
 
+def calendar_day(stamp: Column) -> Column:
+    """The stamp's day as a DATE; null unless eight digits name a calendar date."""
+    day = day_text(stamp)
+    date = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)).try_cast("date")
+    return F.when(day.rlike("^[0-9]{8}$"), date)
+
+
+def clock_hour(stamp: Column, hour: Column) -> Column:
+    """Whole hours since 1970 of a stamp; null without a calendar date or an
+    hour from 0 to 24. Hour 24 is the next midnight."""
+    return F.when(hour.between(0, 24), F.unix_date(calendar_day(stamp)).cast("bigint") * 24 + hour)
+
+
+def clock_time(hours: Column) -> Column:
+    """Hours since 1970 as a time without time zone."""
+    midnight = F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.pmod(hours, F.lit(24)).cast("int"))
+
+
 def monthly_climate(obs: DataFrame) -> DataFrame:
     """Mean daily high and low and the month's extremes with their days.
 
@@ -51,19 +70,13 @@ def reporting_gaps(obs: DataFrame, longer_than: int = 24) -> DataFrame:
     No such silence lies within a day, so each day's first and last report are
     enough, and a station's sorted rows are as few as its days.
     """
-    day = day_text(F.col("stamp"))
-    date = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)).try_cast("date")
-    at = F.when(day.rlike("^[0-9]{8}$") & F.col("hour").between(0, 24), F.unix_date(date).cast("bigint") * 24 + F.col("hour"))
+    at = clock_hour(F.col("stamp"), F.col("hour"))
     hours = obs.select("station", at.alias("at")).filter("at is not null")
     days = hours.groupBy("station", F.floor(F.col("at") / 24).alias("day")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
     before = F.lag("last").over(Window.partitionBy("station").orderBy("day"))
     gaps = days.withColumn("before", before).withColumn("hours", F.col("first") - F.col("before")).filter(F.col("hours") > longer_than)
 
-    def time(at: str) -> Column:
-        midnight = F.date_from_unix_date(F.floor(F.col(at) / 24).cast("int")).cast("timestamp_ntz")
-        return midnight + F.make_dt_interval(hours=F.pmod(F.col(at), F.lit(24)).cast("int"))
-
-    return gaps.select("station", time("before").alias("gap_start"), time("first").alias("gap_end"), "hours")
+    return gaps.select("station", clock_time(F.col("before")).alias("gap_start"), clock_time(F.col("first")).alias("gap_end"), "hours")
 
 
 def reconcile(archive: DataFrame, feed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import asin
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,12 @@ def _distance_km(a: str, b: str) -> Column:
     return F.round(2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0)))), 3)
 
 
+def located(stations: DataFrame) -> DataFrame:
+    """One row per station with a location on the globe."""
+    known = stations.filter("station is not null and latitude between -90 and 90 and longitude between -180 and 180")
+    return known.groupBy("station").agg(F.min(F.struct("latitude", "longitude", "elevation")).alias("at")).select("station", "at.*")
+
+
 def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest others of every station by location.
 
@@ -37,8 +44,7 @@ def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
     station; only stations with too few others there go on to a wider search. Of
     stations at one place only the first ``k + 1`` ids can be among the nearest.
     """
-    known = stations.filter("station is not null and latitude between -90 and 90 and longitude between -180 and 180")
-    one = known.groupBy("station").agg(F.min(F.struct("latitude", "longitude", "elevation")).alias("at")).select("station", "at.*")
+    one = located(stations)
     lat, lon = F.radians("latitude"), F.radians("longitude")
     point = [(F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")]
     same_place = Window.partitionBy("latitude", "longitude").orderBy("station")
@@ -73,10 +79,11 @@ def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
         cell *= WIDER
 
 
-def profile_values(monthly_totals: DataFrame) -> DataFrame:
-    """The rounded profile as one row per section and measure that has a valid reading."""
+def profile_values(totals: DataFrame, keys: Sequence[str] = KEY, absent: bool = False) -> DataFrame:
+    """The rounded profile as one row per section and measure that has a valid
+    reading; with ``absent`` the others have a row too, and null as value."""
     counts = {(s, m): f"s{s}_{m}_count" for s in SECTIONS for m in MEASURES}
-    profile = profile_from_totals(monthly_totals, keep=list(counts.values()))
+    profile = profile_from_totals(totals, keys, keep=list(counts.values()))
     values = [
         F.struct(
             F.lit(s).alias("section"), F.lit(MEASURE_CODES[m]).alias("measure"),
@@ -84,7 +91,8 @@ def profile_values(monthly_totals: DataFrame) -> DataFrame:
         )
         for (s, m), n in counts.items()
     ]
-    return profile.select(*KEY, F.inline(F.array(*values))).filter("value is not null")
+    rows = profile.select(*keys, F.inline(F.array(*values)))
+    return rows if absent else rows.filter("value is not null")
 
 
 def departures(values: DataFrame, neighbours: DataFrame) -> DataFrame:

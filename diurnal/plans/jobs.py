@@ -11,7 +11,7 @@ name and line number, or fail the run in strict mode.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +64,12 @@ def archive_observations(
     return mask_missing(assign_day_section(obs))
 
 
-def accepted_and_quarantine(lines: DataFrame, quarantine: str, columns: Sequence[str]) -> DataFrame:
+def accepted_and_quarantine(
+    lines: DataFrame, quarantine: str, columns: Sequence[str], derived: Mapping[str, Column] | None = None
+) -> DataFrame:
     """``columns`` of the accepted archive lines; unreadable lines go to
-    ``quarantine`` with file name, line number, text and reason.
+    ``quarantine`` with file name, line number, text and reason. ``derived``
+    adds further columns worked out from the line's tokens.
 
     One pass over the archive feeds both: it writes the lines apart by status,
     and each output reads its own part.
@@ -77,12 +80,12 @@ def accepted_and_quarantine(lines: DataFrame, quarantine: str, columns: Sequence
     kept = classify_lines(lines, header=F.col("line_no") == 1).filter(bad | (F.col("status") == LineStatus.ACCEPTED))
     needed = list(dict.fromkeys(["file_name", "line_no", *columns, "value", "reason", "status"]))
     text = F.col("value") if "value" in columns else F.when(bad, F.col("value"))
-    kept = kept.withColumn("value", text).select(*needed)
+    kept = kept.withColumns({"value": text, **(derived or {})}).select(*needed, *(derived or {}))
     parts = fresh_path(spark, "lines-by-status")
     kept.write.partitionBy("status").parquet(parts)
     stored = spark.read.schema(kept.schema).parquet(parts)
     stored.filter(bad).select("file_name", "line_no", "status", "value", "reason").write.parquet(quarantine)
-    return stored.filter(F.col("status") == LineStatus.ACCEPTED).select(*columns)
+    return stored.filter(F.col("status") == LineStatus.ACCEPTED).select(*columns, *(derived or {}))
 
 
 LINE_PLACE = ("file_name", "line_no")
