@@ -31,7 +31,7 @@ BLOCK, CONTEXT_BLOCK = 1 << 20, 512
 PADDING = b" " * ORDER
 
 
-def _lower(column: pa.Array) -> list[bytes]:
+def _lower(column: pa.Array) -> Iterator[bytes]:
     return utf8(pc.utf8_lower(column.fill_null("")))
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_path
 
+#: Texts of a batch that are copied together.
+TEXTS_AT_ONCE = 64
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
@@ -24,11 +29,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string column as UTF-8 bytes; null gives empty."""
-    return column.cast(pa.binary()).fill_null(b"").to_pylist()
+def utf8(column: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow string column as UTF-8 bytes; null gives empty.
+
+    Few are copied at once: a batch can hold thousands of long texts, and a
+    worker process keeps the memory that it once needed.
+    """
+    for start in range(0, len(column), TEXTS_AT_ONCE):
+        yield from column.slice(start, TEXTS_AT_ONCE).cast(pa.binary()).fill_null(b"").to_pylist()
 
 
-def strings(column: pa.Array) -> list[str]:
-    """The texts of an Arrow string column; null gives the empty text."""
-    return column.fill_null("").to_pylist()
+def strings(column: pa.Array) -> Iterator[str]:
+    """The texts of an Arrow string column, copied like those of :func:`utf8`;
+    null gives the empty text."""
+    for start in range(0, len(column), TEXTS_AT_ONCE):
+        yield from column.slice(start, TEXTS_AT_ONCE).fill_null("").to_pylist()

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from diurnal.llm import bpe, components, elias_fano, language, personal_data, simhash, token_files
+from diurnal.llm import bpe, components, elias_fano, language, personal_data, simhash, storage, token_files
 
 #: Made up: odd white space, marks, scripts and special-token text.
 PARTS = ["a", "word", " ", "  ", "\n", " \n", "\t", "'s", "'", "23", "é", "。", "字", "\x1c", "\x85", "<|endoftext|>", "...", "x" * 40, "😀"]
@@ -192,3 +194,16 @@ def test_components_of_chains_rings_and_odd_links(spark):
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(100)] + [(200 + i, 200) for i in range(50)]
     assert components.connected_components(df.limit(0)).count() == 0
     assert sorted(components.stars([("c", "b"), ("d", "c"), ("a", "d")])) == [("b", "a"), ("c", "a"), ("d", "a")]
+
+
+@pytest.mark.parametrize("read", [storage.utf8, storage.strings])
+def test_few_texts_of_a_batch_are_copied_at_once(read):
+    column = pa.array([None, "", *["é" + "x" * 9_999] * 3_000])
+    tracemalloc.start()
+    try:
+        length = sum(len(text) for text in read(column))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert length == 3_000 * len(next(iter(read(column.slice(2)))))
+    assert peak < 5e6  # the texts hold 30 MB
