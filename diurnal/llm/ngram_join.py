@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .key_filter import parted
 from .simhash import shingle_hashes
 from .storage import stored, utf8
 
@@ -39,8 +40,6 @@ SPARE = 2
 PRODUCT = 1 << 21
 #: Documents whose blocks are compared before they are sent to other tasks.
 BATCH = 1 << 13
-#: Bits of the filter that keeps most texts from being sent when some are read again.
-FILTER_BITS = 1 << 24
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -211,16 +210,6 @@ def _links(sets: DataFrame, sizes: Sizes) -> DataFrame:
     return sets.groupBy("cell").applyInArrow(multiply, "a bigint, b bigint")
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``key`` isn't in ``keys``. The filter has
-    a fixed size, so that it can go to every task; a join has to follow."""
-    bit = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
-    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("__mask")
-    masks = keys.groupBy(word.alias("__word")).agg(mask)
-    return rows.join(F.broadcast(masks), word == F.col("__word")).filter(F.getbit("__mask", place) == 1).select(*rows.columns)
-
-
 def _cells(members: DataFrame, product: int) -> DataFrame:
     """``members`` (node, component, n) with the ``cell`` in which it is
     multiplied. Small components share cells; one too large for a task is dealt into
@@ -272,7 +261,7 @@ def overlapping_documents(
             yield pa.record_batch([pa.array([n for n, _ in found], pa.int64()), pa.array([g for _, g in found], pa.list_(pa.int64()))], ["node", "grams"])
 
     keys = members.select(F.col("first").alias("key"), "node")
-    wanted = _among(rows, keys).join(keys, "key").select("node", "text")
+    wanted = parted(rows, keys, "key")[0].join(keys, "key").select("node", "text")
     wanted = wanted.mapInArrow(grams, "node bigint, grams array<bigint>").groupBy("node").agg(F.first("grams").alias("grams"))
     linked = connected_components(_links(wanted.join(_cells(members, product), "node"), sizes))
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .key_filter import parted
 from .storage import stored, utf8
 
 HASH_SEED = 42
@@ -230,10 +231,12 @@ def without_near_duplicates(
     """
     found = near_duplicates(docs, key, text, words, distance).groupBy(key)
     found = stored(found.agg(F.max(F.col(key) == F.col("component_id")).alias("first"), F.count("*").alias("rows")), "near-duplicates")
-    left = docs.join(found.filter("not first").select(key), key, "left_anti").select(*docs.columns)
+    # Most documents are alone and unrepeated; their texts needn't be sent to a join.
+    some, alone = parted(docs, found.filter("not first or rows > 1").select(key), key)
+    left = some.join(found.filter("not first").select(key), key, "left_anti").select(*docs.columns)
     repeated = found.filter((F.col("rows") > 1) & F.col(key).isNotNull()).select(key)
     if repeated.isEmpty():
-        return left
+        return alone.union(left)
     order = Window.partitionBy(key).orderBy(F.xxhash64(*docs.columns))
     once = left.join(repeated, key, "left_semi").withColumn("__place", F.row_number().over(order)).filter("__place = 1")
-    return left.join(repeated, key, "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+    return alone.union(left.join(repeated, key, "left_anti").select(*docs.columns)).union(once.select(*docs.columns))

@@ -150,6 +150,24 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_of_lone_documents_are_not_sent_to_a_join(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choices("abcdefgh", k=60)) for _ in range(300)]
+    rows = [*enumerate(texts), (300, texts[7]), (301, texts[8]), (9, texts[9]), (None, "no key")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        kept = simhash.without_near_duplicates(docs)
+        assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == list(range(300)) and kept.count() == 301
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    sent = simhash.parted(docs, spark.createDataFrame([(7,), (300,)], "doc_id long"), "doc_id")
+    assert {7, 300} <= {r.doc_id for r in sent[0].collect()} and sent[0].count() < 10 and sent[0].count() + sent[1].count() == len(rows)
+    assert "__mask" in plan
+
+
 def test_long_posting_lists_are_linked_in_blocks(spark):
     center = 0x0123456789ABCDEF
     prints = [center] + [center ^ 1 << a ^ 1 << b for a in range(40) for b in range(a)]
