@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored, strings
+from .storage import TEXTS_AT_ONCE, stored, strings
 
 #: Words of a passage, dimensions of the latent space and spare ones while it is sought.
 PASSAGE_WORDS, DIMENSIONS, SPARE = 12, 64, 8
@@ -35,10 +36,10 @@ COPIED, PARAPHRASED = 0.8, 0.5
 LEAST_WORDS = 5
 #: Benchmark passages searched for in one pass over the documents.
 PASSAGES_AT_ONCE = 10_000
-#: Pieces of text whose term ids a task remembers.
-PIECES_KEPT = 500_000
-NO_TERM = (-1).to_bytes(4, "little", signed=True)
 WORD = re.compile(r"\w+")
+#: What parts words: characters beyond ASCII, and a table that makes spaces of ASCII ones.
+NO_WORD = re.compile(r"[^\x00-\x7f\w]+")
+SPACED = bytes(i if i > 127 or WORD.match(chr(i)) else 32 for i in range(256))
 FOUND = "array<struct<item_id:bigint,start:bigint,cosine:double,share:double,answer:boolean>>"
 
 
@@ -46,26 +47,19 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-class WordIds(dict):
-    """The term ids of a text's words, -1 for words that aren't terms.
+def word_ids(texts: pa.Array, terms: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    """Each text with the places of its words in ``terms``, -1 for other words.
 
-    Texts are split at white space, which is never part of a word, and the ids
-    of each piece are kept as bytes, so that a word seen before costs a lookup.
+    Most words of a corpus are rare, so looking them up by the few terms is far
+    quicker than remembering each. An empty text counts as one unknown word.
     """
-
-    def __init__(self, terms: dict[str, int]):
-        super().__init__()
-        self.terms = {term: i.to_bytes(4, "little") for term, i in terms.items()}
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= PIECES_KEPT:
-            self.clear()
-        words = [piece] if piece.isalnum() else WORD.findall(piece)
-        self[piece] = found = b"".join([self.terms.get(w, NO_TERM) for w in words])
-        return found
-
-    def of(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<i4")
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        some = list(strings(texts.slice(start, TEXTS_AT_ONCE)))
+        lowered = (text.lower() for text in some)
+        spaced = [text if text.isascii() else NO_WORD.sub(" ", text) for text in lowered]
+        words = pc.ascii_split_whitespace(pa.array([text.encode().translate(SPACED).strip() for text in spaced], pa.string()))
+        ids = pc.index_in(words.flatten(), value_set=terms).fill_null(-1).to_numpy()
+        yield from zip(some, np.split(ids, words.offsets.to_numpy()[1:-1]), strict=True)
 
 
 def common_words(a: list[str], b: list[str]) -> int:
@@ -124,14 +118,14 @@ def _items(rows: list, answer: str | None) -> list[Item]:
 
 def document_frequencies(docs: DataFrame, terms: dict[str, int], text: str = "text") -> tuple[np.ndarray, int]:
     """In how many rows of ``docs`` each term (numbered from 0) is, and the number of rows."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    shared = docs.sparkSession.sparkContext.broadcast(list(terms))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found, rows = WordIds(shared.value), np.zeros(len(shared.value) + 1, np.int64), 0
+        known, found, rows = pa.array(shared.value, pa.string()), np.zeros(len(shared.value) + 1, np.int64), 0
         for batch in batches:
             rows += batch.num_rows
-            for text in strings(batch.column("text")):
-                found[ids.of(text)] += 1  # once for each id, however often it is there
+            for _, ids in word_ids(batch.column("text"), known):
+                found[ids] += 1  # once for each id, however often it is there
         found[-1] = rows
         term = np.flatnonzero(found)
         yield pa.record_batch({"term": pa.array(term, pa.int64()), "n": pa.array(found[term], pa.int64())})
@@ -253,9 +247,9 @@ def _confirmed(words: list[str], start: int, item: Item) -> tuple[float, bool] |
     return (share, answer) if share >= COPIED or answer else None
 
 
-def find_items(text: str, index: Index, word_ids: WordIds) -> list[tuple[int, int, float, float, bool]]:
-    """The items in a text, each once: item_id, first word, cosine, share, answer."""
-    words, ids = None, word_ids.of(text)
+def find_items(text: str, ids: np.ndarray, index: Index) -> list[tuple[int, int, float, float, bool]]:
+    """The items in a text with these word ids, each once: item_id, first word, cosine, share, answer."""
+    words = None
     if len(ids) < PASSAGE_WORDS:  # padding weighs nothing
         ids = np.concatenate([ids, np.full(PASSAGE_WORDS - len(ids), -2, np.int32)])
     squares = index.squares[ids]
@@ -318,9 +312,9 @@ def _search(docs: DataFrame, index: Index, text: str) -> Column:
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
         kind = pa.list_(pa.struct(list(zip(names, kinds, strict=True))))
-        ids = WordIds(shared.value.terms)
+        known = pa.array(list(shared.value.terms), pa.string())
         for column in columns:
-            found = [[dict(zip(names, x, strict=True)) for x in find_items(t, shared.value, ids)] for t in strings(column)]
+            found = [[dict(zip(names, x, strict=True)) for x in find_items(text, ids, shared.value)] for text, ids in word_ids(column, known)]
             yield pa.array(found, kind)
 
     return search(docs[text])

@@ -8,6 +8,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from diurnal.llm import decontamination, neighbours, pages, quality, warc
@@ -87,6 +88,18 @@ def test_short_benchmark_items_in_long_texts(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(40)}
 
 
+def test_word_ids_are_those_of_the_words_in_order():
+    # Made-up texts of letters, marks and spaces that are easily cut wrongly.
+    rnd = random.Random(10)
+    texts = ["".join(rnd.choices("aaabB_1 \t\n\x00\x1c-.'\u00a0\u3000\u2019\u0301\u00bd\u0130\u212aΣσςñÑ漢𝒳", k=rnd.randint(1, 40))) for _ in range(3000)]
+    words = [decontamination.words_of(text) for text in texts]
+    terms = sorted({w for found in words for w in found})[::2]
+    place = {w: i for i, w in enumerate(terms)}
+    found = decontamination.word_ids(pa.array([*texts, None]), pa.array(terms))
+    for text, listed, (same, ids) in zip(texts, words, found):
+        assert same == text and ids.tolist() == ([place.get(w, -1) for w in listed] or [-1])
+
+
 def test_shared_lines_outside_the_article_go(spark):
     page = "<title>t</title><div>Site name</div><nav>menu</nav><div>{}</div><div class='cookie-notice'>{}</div><p>All rights<p>{}"
     rows = [
