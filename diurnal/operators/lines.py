monthly_profile_job: parse each field of an archive line once

Symptom: monthly_profile_job spent 2,630 JVM CPU seconds per GB over 1,959,948 lines, nearly all of it in the stage that parses and sums the lines.
Evidence: The class and the reason of a line repeated the parsing of its hour and measures, so Spark generated a method of 8,231 bytes. The JVM does not compile methods over 8,000 bytes; a profile showed most samples in interpreted code.
Fix: classify_lines works out the fields in one select and the class and reason from those columns in the next. The largest method is now 3,991 bytes. A test keeps it under the limit, another fixes which fault of a line becomes its reason.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 432 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2965 -> 1434 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 82 -> 42 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 712 -> 317 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -54,24 +54,32 @@ def classify_lines(
     """
     df = with_tokens(lines, value, limit=MIN_TOKENS + 1)
     t = F.col(TOKENS)
-    n = F.coalesce(F.size(t), F.lit(0))
     stamp = token(t, STAMP_TOKEN)
-    hour = hour_of(stamp)
-    raw = {
-        "temperature": token(t, TEMPERATURE_TOKEN),
-        "dew_point": token(t, DEW_POINT_TOKEN),
-        "wind_speed": token(t, WIND_SPEED_TOKEN),
-    }
-    parsed = {m: parse_decimal(x) for m, x in raw.items()}
+    # The fields are columns of their own step, so that the class and the
+    # reason look at parsed values. Parsing the tokens again for each check
+    # makes the generated method too large for the JVM to compile.
+    fields = df.select(
+        "*",
+        token(t, STATION_TOKEN).alias("station"),
+        stamp.alias("stamp"),
+        year_text(stamp).alias("year"),
+        month_text(stamp).alias("month"),
+        hour_of(stamp).alias("hour"),
+        parse_decimal(token(t, TEMPERATURE_TOKEN)).alias("temperature"),
+        parse_decimal(token(t, DEW_POINT_TOKEN)).alias("dew_point"),
+        parse_decimal(token(t, WIND_SPEED_TOKEN)).alias("wind_speed"),
+    )
 
+    n = F.coalesce(F.size(t), F.lit(0))
+    no_hour = F.col("hour").isNull()
     is_header = F.coalesce(header, F.lit(False)) if header is not None else F.lit(False)
-    no_stamp = (n < 3) | ~has_hour_piece(stamp)
+    no_stamp = (n < 3) | ~has_hour_piece(F.col("stamp"))
     status = (
         F.when(is_header, F.lit(LineStatus.HEADER))
         .when(no_stamp, F.lit(LineStatus.DROPPED))
-        .when(hour.isNull() | (n < MIN_TOKENS), F.lit(LineStatus.UNREADABLE))
+        .when(no_hour | (n < MIN_TOKENS), F.lit(LineStatus.UNREADABLE))
         .when(
-            parsed["temperature"].isNull() | parsed["dew_point"].isNull() | parsed["wind_speed"].isNull(),
+            F.col("temperature").isNull() | F.col("dew_point").isNull() | F.col("wind_speed").isNull(),
             F.lit(LineStatus.UNREADABLE),
         )
         .otherwise(F.lit(LineStatus.ACCEPTED))
@@ -79,27 +87,15 @@ def classify_lines(
     reason = (
         F.when(is_header, F.lit("first line of the file"))
         .when(n < 3, F.lit("fewer than 3 tokens"))
-        .when(F.length(stamp) < 6, F.lit("stamp shorter than 6 characters"))
+        .when(F.length("stamp") < 6, F.lit("stamp shorter than 6 characters"))
         .when(no_stamp, F.lit("stamp has no hour piece"))
-        .when(hour.isNull(), F.lit("hour is not a 32-bit integer"))
+        .when(no_hour, F.lit("hour is not a 32-bit integer"))
         .when(n < MIN_TOKENS, F.lit(f"fewer than {MIN_TOKENS} tokens"))
-        .when(parsed["temperature"].isNull(), F.lit("temperature is not a finite number"))
-        .when(parsed["dew_point"].isNull(), F.lit("dew point is not a finite number"))
-        .when(parsed["wind_speed"].isNull(), F.lit("wind speed is not a finite number"))
-    )
-    parsed = df.select(
-        "*",
-        token(t, STATION_TOKEN).alias("station"),
-        stamp.alias("stamp"),
-        year_text(stamp).alias("year"),
-        month_text(stamp).alias("month"),
-        hour.alias("hour"),
-        parsed["temperature"].alias("temperature"),
-        parsed["dew_point"].alias("dew_point"),
-        parsed["wind_speed"].alias("wind_speed"),
-        status.alias("status"),
-        reason.alias("reason"),
+        .when(F.col("temperature").isNull(), F.lit("temperature is not a finite number"))
+        .when(F.col("dew_point").isNull(), F.lit("dew point is not a finite number"))
+        .when(F.col("wind_speed").isNull(), F.lit("wind speed is not a finite number"))
     )
+    parsed = fields.select("*", status.alias("status"), reason.alias("reason"))
     return computed_once(parsed, "status").select(*parsed.columns)
 
 

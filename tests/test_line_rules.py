@@ -118,3 +118,22 @@ def test_validation_counts_classes_and_strict_mode_fails(spark, scratch):
     assert [(r.line_no, r.status) for r in bad] == [(4, "unreadable")]
     with pytest.raises(ValueError, match="1 unreadable"):
         validate_archive(spark, df, strict=True)
+
+
+@pytest.mark.parametrize(
+    "value, found",
+    [
+        (None, ("dropped", "fewer than 3 tokens", None)),
+        ("100 x 1_5", ("dropped", "stamp shorter than 6 characters", 5)),
+        ("100 x 20060101_HR NaN 1", ("unreadable", "hour is not a 32-bit integer", None)),
+        ("100 x 20060101_5 NaN 1", ("unreadable", "fewer than 13 tokens", 5)),
+        ("100 x 20060101_5 NaN -- x x x x x x x 1", ("unreadable", "temperature is not a finite number", 5)),
+        ("100 x 20060101_5 1 -- x x x x x x x 1e999", ("unreadable", "dew point is not a finite number", 5)),
+        ("100 x 20060101_5 1 1 x x x x x x x 1e999", ("unreadable", "wind speed is not a finite number", 5)),
+        (VALID, ("accepted", None, 5)),
+    ],
+)
+def test_first_fault_of_a_line_is_its_reason(spark, value, found):
+    """Lines made up for the test, with a missing text and several faults in one line."""
+    df = spark.createDataFrame([(value,)], "value STRING")
+    assert tuple(classify_lines(df).select("status", "reason", "hour").first()) == found

@@ -6,8 +6,11 @@ import os
 
 from diurnal.operators.lines import extract_observations
 from diurnal.plans import queries
+from diurnal.plans.jobs import totals_with_quarantine
 from diurnal.sources import tables
 
+from .conftest import lines_df
+
 
 def physical(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -43,3 +46,22 @@ def test_feed_profile_prunes_columns_and_pushes_filters(spark, data_dir):
 def test_tokens_are_split_once_per_line(spark, data_dir):
     plan = physical(extract_observations(tables.reading_lines(spark, os.path.join(data_dir, "sf0.01")), on_error="drop"))
     assert plan.count("split(trim(") == 1
+
+
+def largest_generated_method(spark, query):
+    """Bytes of the largest method in the code that Spark generates for ``query()``."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = query()._jdf.queryExecution().executedPlan()
+        debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$").__getattr__("MODULE$")
+        stages = debug.codegenStringSeq(plan)
+        return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_archive_pass_is_small_enough_to_be_compiled(spark):
+    """The JVM only interprets methods over 8000 bytes, many times slower."""
+    lines = lines_df(spark, ["100 x 20060101_5 10.0 1.0 x x x x x x x 2.0"])
+    assert 0 < largest_generated_method(spark, lambda: totals_with_quarantine(lines)) < 8000
