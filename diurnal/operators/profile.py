section_means_job: update only the totals of a reading's own section

Symptom: section_means_job spent 432 JVM CPU seconds per GB over 1,959,948 lines, and summing the readings was a large part of what remained beside parsing.
Evidence: The sums were written as sum(CASE WHEN section = n ...). In the generated code each reading then read and wrote all 12 decimal sums of its station-month, though only 3 of them can change.
Fix: profile_totals states the section as FILTER (WHERE section = n), which skips the other sections' totals. Columns, types and values are the same. Tests fix the plan and the totals of null keys, missing sections and very large or fine values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 346 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3034 -> 1287 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 94 -> 37 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 615 -> 370 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -95,17 +95,20 @@ def profile_totals(
     """Wide totals per key: for each section, the number of readings
     ``sN_n`` and, per measure, the exact sum, the sum of the values too large
     or fine for it, and the valid count (then the aggregate columns in ``extra``)."""
-    sec = F.col(section)
     obs = obs.withColumns({f"_exact_{m}": exact(F.col(m)) for m in MEASURES})
+
+    def of_section(aggregate: str, s: int, also: str = "") -> Column:
+        """The aggregate over one section's readings. A FILTER leaves the other
+        sections' totals alone; a sum over CASE WHEN would rewrite them all."""
+        return F.expr(f"{aggregate} FILTER (WHERE `{section}` = {s}{also})")
+
     aggs = []
     for s in SECTIONS:
-        in_s = sec == s
-        aggs.append(F.count(F.when(in_s, F.lit(1))).alias(_n(s)))
+        aggs.append(of_section("count(1)", s).alias(_n(s)))
         for m in MEASURES:
-            found = F.col(f"_exact_{m}")
-            aggs.append(F.sum(F.when(in_s, found)).alias(_sum(s, m)))
-            aggs.append(F.sum(F.when(in_s & found.isNull(), F.col(m))).alias(_rest(s, m)))
-            aggs.append(F.count(F.when(in_s, F.col(m))).alias(_count(s, m)))
+            aggs.append(of_section(f"sum(_exact_{m})", s).alias(_sum(s, m)))
+            aggs.append(of_section(f"sum({m})", s, f" AND _exact_{m} IS NULL").alias(_rest(s, m)))
+            aggs.append(of_section(f"count({m})", s).alias(_count(s, m)))
     return obs.groupBy(*keys).agg(*aggs, *extra)
 
 

@@ -65,3 +65,10 @@ def test_archive_pass_is_small_enough_to_be_compiled(spark):
     """The JVM only interprets methods over 8000 bytes, many times slower."""
     lines = lines_df(spark, ["100 x 20060101_5 10.0 1.0 x x x x x x x 2.0"])
     assert 0 < largest_generated_method(spark, lambda: totals_with_quarantine(lines)) < 8000
+
+
+def test_a_reading_updates_the_totals_of_its_own_section_only(spark):
+    lines = lines_df(spark, ["100 x 20060101_5 10.0 1.0 x x x x x x x 2.0"])
+    plan = physical(totals_with_quarantine(lines))
+    assert "FILTER (WHERE (section" in plan
+    assert "CASE WHEN (section" not in plan

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from diurnal.operators.profile import monthly_profile, rounded_section_means
+from diurnal.operators.profile import monthly_profile, profile_totals, rounded_section_means
 from diurnal.operators.readings import mask_missing, section_readings
 from diurnal.sources.stage_text import read_section_means, write_section_means
+from diurnal.spec import MEASURES
 
 SCHEMA = "obs_id BIGINT, station STRING, stamp STRING, temperature DOUBLE, dew_point DOUBLE, wind_speed DOUBLE"
 
@@ -109,3 +111,23 @@ def test_key_positions_rank_by_key_bytes_across_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     ordered = sorted(rows, key=lambda r: "_".join(r).encode("utf-8"))
     assert got == {r: i + 1 for i, r in enumerate(ordered)}
+
+
+def test_profile_totals_of_odd_readings(spark):
+    """Null keys group together; a reading without a section counts nowhere; a
+    value too large or fine for the exact sum is in the other one."""
+    rows = [
+        (None, 1, 0.1, None, 1e300), (None, 1, 0.2, None, 2.0), (None, 1, 0.2, None, 2.0),
+        (None, None, 5.0, 5.0, 5.0), ("", 4, None, 1e-20, -0.0),
+    ]
+    obs = spark.createDataFrame(rows, "station STRING, section INT, temperature DOUBLE, dew_point DOUBLE, wind_speed DOUBLE")
+    totals = {r["station"]: r for r in profile_totals(obs, ["station"]).collect()}
+
+    def found(station, section):
+        r = totals[station]
+        sums = [(r[f"s{section}_{m}_sum"], r[f"s{section}_{m}_rest"], r[f"s{section}_{m}_count"]) for m in MEASURES]
+        return r[f"s{section}_n"], *sums
+
+    assert found(None, 1) == (3, (Decimal("0.5"), None, 3), (None, None, 0), (Decimal(4), 1e300, 3))
+    assert found("", 4) == (1, (None, None, 0), (None, 1e-20, 1), (Decimal(0), None, 1))
+    assert found(None, 4) == found("", 1) == (0, *[(None, None, 0)] * 3)
