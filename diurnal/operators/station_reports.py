@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import round2
+from ..functions.stamps import month_text, year_text
 from ..spec import KEY, MEASURES
 from .profile import mean_of
 
@@ -15,6 +16,13 @@ def day_text(stamp: Column) -> Column:
     return F.substring_index(stamp, "_", 1)
 
 
+def dated_day(stamp: Column) -> Column:
+    """The day text of a stamp, or its first six characters where the day text
+    is shorter: one text that tells the day text, the year and the month."""
+    day = day_text(stamp)
+    return F.when(F.length(day) < 6, F.substring(stamp, 1, 6)).otherwise(day)
+
+
 def calendar_day(stamp: Column) -> Column:
     """The stamp's day as a DATE; null unless eight digits name a calendar date."""
     day = day_text(stamp)
@@ -82,19 +90,21 @@ def reporting_gaps(obs: DataFrame, longer_than: int = 24) -> DataFrame:
 def reconcile(archive: DataFrame, feed: DataFrame) -> DataFrame:
     """Hours that only one of two sources has, and hours where they disagree.
 
-    Both hold the key columns, ``stamp``, ``hour`` and the masked measures. An
+    Both hold ``station``, ``stamp``, ``hour`` and the masked measures. An
     hour of a station counts once; it differs if no row of one source equals
     any of the other in all measures. Rows are reduced to distinct values and
-    then to hours by partial aggregation, without a join.
+    then to hours by partial aggregation, without a join. Both shuffles carry
+    nearly every reading, so year and month are cut from the day afterwards.
     """
-    slot = [*KEY, "day", "hour"]
+    slot = ["station", "day", "hour"]
 
     def rows(source: DataFrame, is_archive: bool) -> DataFrame:
         sides = F.lit(is_archive).alias("archive"), F.lit(not is_archive).alias("feed")
-        return source.select(*KEY, day_text(F.col("stamp")).alias("day"), "hour", *MEASURES, *sides)
+        return source.select("station", dated_day(F.col("stamp")).alias("day"), "hour", *MEASURES, *sides)
 
     sides = F.max("archive").alias("archive"), F.max("feed").alias("feed")
     values = rows(archive, True).union(rows(feed, False)).groupBy(*slot, *MEASURES).agg(*sides)
     slots = values.groupBy(*slot).agg(*sides, F.max(F.col("archive") & F.col("feed")).alias("equal"))
+    months = slots.withColumns({"year": year_text(F.col("day")), "month": month_text(F.col("day"))})
     kinds = {"archive_only": "not feed", "feed_only": "not archive", "in_both": "archive and feed", "differing": "archive and feed and not equal"}
-    return slots.groupBy(*KEY).agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in kinds.items()])
+    return months.groupBy(*KEY).agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in kinds.items()])

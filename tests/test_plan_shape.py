@@ -72,3 +72,10 @@ def test_a_reading_updates_the_totals_of_its_own_section_only(spark):
     plan = physical(totals_with_quarantine(lines))
     assert "FILTER (WHERE (section" in plan
     assert "CASE WHEN (section" not in plan
+
+
+def test_reconciliation_shuffles_readings_without_year_and_month(spark, data_dir):
+    """Only the last of its shuffles, over counted hours, is by month."""
+    df = queries.archive_feed_reconciliation(spark, os.path.join(data_dir, "sf0.01"))
+    by_month = [line for line in keyed_exchanges(physical(df)) if "year#" in line]
+    assert len(by_month) == 1

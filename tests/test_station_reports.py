@@ -55,6 +55,16 @@ def test_archive_and_feed_are_compared_by_hour(spark):
     assert [tuple(r)[3:] for r in reconcile(archive, feed).collect()] == [(1, 1, 2, 1)]
 
 
+def test_reconcile_keeps_months_of_short_stamps_apart(spark):
+    """Year and month are the stamp's first six characters, even past its first '_'."""
+    archive = _readings(spark, [_line(s) for s in ("2023_01", "2023_02", "20230_1", "202301_1", "2023011_1", "2023_01")])
+    feed = _readings(spark, [_line(s) for s in ("2023_01", "2023_1_", "20230_1_9", "202301_01")])
+    assert {tuple(r)[1:] for r in reconcile(archive, feed).collect()} == {
+        ("2023", "_0", 1, 0, 1, 0), ("2023", "_1", 0, 1, 0, 0), ("2023", "0_", 0, 0, 1, 0), ("2023", "01", 1, 0, 1, 0)
+    }
+    assert reconcile(archive.limit(0), feed.limit(0)).count() == 0
+
+
 def _km(a, b):
     lat, other, turn = radians(a[1]), radians(b[1]), radians(b[2] - a[2])
     half = sin((other - lat) / 2) ** 2 + cos(lat) * cos(other) * sin(turn / 2) ** 2
